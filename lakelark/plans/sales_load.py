@@ -4,42 +4,26 @@ Dimensions are replaced in full by their latest snapshot.  The fact grows by
 high-water mark: the first batch bootstraps it, later batches append only
 rows newer than the fact's greatest time (:mod:`lakelark.operators.incremental`).
 
-Crash safety without a transactional table format: every load run writes its
-rows into a fresh ``load_id`` partition of ``main.fct_sales`` and records one
-audit row per finished batch in ``main.load_audit`` *after* the write.  The
-fact is read through the audit (only audited load ids are visible), so a run
-that stopped mid-write leaves an invisible partition, and the next run loads
-every batch without an audit row again -- nothing appended twice, nothing
-skipped.
+The fact load is crash safe through its audit table
+(:mod:`lakelark.sinks.fact_load`).
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakelark.operators.incremental import batch_marks, dropped_rows, keep_condition, with_marks
+from lakelark.operators.incremental import batch_marks, dropped_rows, with_marks
 from lakelark.session import new_work_dir
+from lakelark.sinks.fact_load import AUDIT_TABLE, IncrementalFact
 from lakelark.sinks.warehouse import Warehouse
 from lakelark.sources.lake import latest_snapshot_rows, read_table
 
 FACT = "fct_sales"
-AUDIT = "load_audit"
+AUDIT = AUDIT_TABLE
 FACT_COLUMNS = ["prod_id", "cust_id", "time_id", "channel_id", "promo_id",
                 "quantity_sold", "amount_sold", "batch_id"]
-AUDIT_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("load_id", T.StringType()),
-    T.StructField("mode", T.StringType()),
-    T.StructField("target_max", T.TimestampNTZType()),
-    T.StructField("rows_loaded", T.LongType()),
-    T.StructField("loaded_at", T.TimestampNTZType()),
-])
 DIMENSIONS = {"channels": "sh_channels", "products": "sh_products",
               "customers": "sh_customers", "times": "sh_times"}
 
@@ -73,66 +57,28 @@ def load_dimensions(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
 
 
 # -- fact ---------------------------------------------------------------------
-def audit_rows(wh: Warehouse) -> DataFrame:
-    if not wh.exists("main", AUDIT):
-        return wh.spark.createDataFrame([], AUDIT_SCHEMA)
-    return wh.table("main", AUDIT).where(F.col("table_name") == FACT)
-
-
-def loaded_fact(wh: Warehouse) -> DataFrame:
-    """The fact as the audit vouches for it: rows of finished loads only."""
-    load_ids = [r[0] for r in audit_rows(wh).select("load_id").distinct().collect()]
-    if not wh.exists("main", FACT) or not load_ids:
-        return wh.spark.createDataFrame([], landed_fact_schema(wh.spark))
-    return wh.table("main", FACT).where(F.col("load_id").isin(load_ids)).select(*FACT_COLUMNS)
-
+FACT_SCHEMA = T.StructType([
+    T.StructField("prod_id", T.LongType()), T.StructField("cust_id", T.LongType()),
+    T.StructField("time_id", T.TimestampNTZType()), T.StructField("channel_id", T.LongType()),
+    T.StructField("promo_id", T.LongType()),
+    T.StructField("quantity_sold", T.DecimalType(10, 2)),
+    T.StructField("amount_sold", T.DecimalType(10, 2)),
+    T.StructField("batch_id", T.LongType())])
 
-def landed_fact_schema(spark: SparkSession) -> T.StructType:
-    return T.StructType([
-        T.StructField("prod_id", T.LongType()), T.StructField("cust_id", T.LongType()),
-        T.StructField("time_id", T.TimestampNTZType()), T.StructField("channel_id", T.LongType()),
-        T.StructField("promo_id", T.LongType()),
-        T.StructField("quantity_sold", T.DecimalType(10, 2)),
-        T.StructField("amount_sold", T.DecimalType(10, 2)),
-        T.StructField("batch_id", T.LongType())])
 
-
-def pending_batches(landed: DataFrame, wh: Warehouse) -> DataFrame:
-    """Landed rows of every batch that has no audit row yet."""
-    done = [r[0] for r in audit_rows(wh).select("batch_id").distinct().collect()]
-    return landed.where(~F.col("batch_id").isin(done)) if done else landed
+def sales_fact(wh: Warehouse) -> IncrementalFact:
+    """``main.fct_sales``, grown by ``batch_id`` on ``time_id``."""
+    return IncrementalFact(wh, FACT, FACT_COLUMNS, "batch_id", "time_id", FACT_SCHEMA)
 
 
 def load_fact(landed: DataFrame, wh: Warehouse, load_id: str | None = None) -> DataFrame:
-    """Load every pending batch of ``landed`` into ``main.fct_sales`` in one pass.
+    """Load every landed sales batch not yet loaded; returns this run's audit rows."""
+    return sales_fact(wh).load(landed, load_id)
 
-    Returns this run's audit rows (one per batch loaded).  A replay finds no
-    pending batch and adds nothing.
-    """
-    spark = landed.sparkSession
-    pending = pending_batches(landed.select(*FACT_COLUMNS), wh)
-    if pending.isEmpty():
-        return spark.createDataFrame([], AUDIT_SCHEMA)
-    fact = loaded_fact(wh)
-    prior_has_rows = not fact.isEmpty()
-    prior_max = fact.agg(F.max("time_id")).first()[0] if prior_has_rows else None
-    # One row per pending batch, cut from its lineage so the write and the
-    # audit below do not recompute it.
-    marks = batch_marks(pending, prior_has_rows, prior_max).checkpoint(eager=True)
-    load_id = load_id or uuid.uuid4().hex
-    kept = (with_marks(pending, marks).where(keep_condition())
-            .select(*FACT_COLUMNS).withColumn("load_id", F.lit(load_id)))
-    wh.append("main", FACT, kept, partition_by=["load_id"])
-    written = (wh.table("main", FACT).where(F.col("load_id") == load_id)
-               .groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_loaded")))
-    audit = (marks.join(written, "batch_id", "left")
-             .select(F.lit(FACT).alias("table_name"), "batch_id", F.lit(load_id).alias("load_id"),
-                     "mode", "target_max",
-                     F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
-                     F.lit(_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
-                     .cast("timestamp_ntz").alias("loaded_at")))
-    wh.append("main", AUDIT, audit)
-    return audit_rows(wh).where(F.col("load_id") == load_id)
+
+def loaded_fact(wh: Warehouse) -> DataFrame:
+    """The warehouse sales fact, rows of finished loads only."""
+    return sales_fact(wh).read()
 
 
 def table_audit(wh: Warehouse) -> DataFrame:

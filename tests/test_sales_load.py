@@ -52,7 +52,7 @@ def test_boundary_null_and_replay(spark):
     assert [(r.mode, r.rows_loaded) for r in first.collect()] == [("bootstrap", 2)]
     both = spark.createDataFrame(b1 + b2, SALES_DDL)
     second = ld.load_fact(both, wh)
-    assert [(r.batch_id, r.mode, r.rows_loaded) for r in second.collect()] == [(2, "append", 2)]
+    assert [(r.batch_key, r.mode, r.rows_loaded) for r in second.collect()] == [("2", "append", 2)]
     assert ld.load_fact(both, wh).count() == 0
     fact = ld.loaded_fact(wh)
     assert fact.count() == 4
