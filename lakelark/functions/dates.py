@@ -54,3 +54,17 @@ def snapshot_stamp(run_ts: _dt.datetime | Column) -> Column:
 def months_between_ym(start: Column, end: Column) -> Column:
     """Whole calendar months from the month of ``start`` to the month of ``end``."""
     return ((F.year(end) * 12 + F.month(end)) - (F.year(start) * 12 + F.month(start))).cast("int")
+
+
+def utc_instant(wall_clock: Column) -> Column:
+    """A zone-free UTC wall-clock timestamp as an instant (TIMESTAMP), exactly.
+
+    Event-time watermarks need an instant.  The microseconds since the epoch
+    are assembled from the calendar day and the wall-clock time of day, which
+    are zone-free, so the result does not depend on the session time zone.
+    """
+    days = F.datediff(F.to_date(wall_clock), F.lit(_dt.date(1970, 1, 1))).cast("bigint")
+    seconds = (F.hour(wall_clock) * 3600 + F.minute(wall_clock) * 60
+               + F.second(wall_clock)).cast("bigint")
+    fraction = F.date_format(wall_clock, "SSSSSS").cast("bigint")
+    return F.timestamp_micros(days * 86_400_000_000 + seconds * 1_000_000 + fraction)

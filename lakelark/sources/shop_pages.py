@@ -63,10 +63,13 @@ ENDPOINT_FIELDS = {"products": PRODUCT_FIELDS, "users": USER_FIELDS, "carts": CA
 LISTING_PAGE_SIZE = 100
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Pages with the parsed body ``doc`` (NULL when unparseable) and the UTC run day."""
+def parse_pages(pages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Pages with the parsed body ``doc`` (NULL when unparseable) and the UTC run day.
+
+    ``carry`` names extra input columns to keep (an event-time column, say).
+    """
     return pages.select(
-        "page_id", "fetch_id", "endpoint", "fetched_at", "skip", "http_status",
+        "page_id", "fetch_id", "endpoint", "fetched_at", "skip", "http_status", *carry,
         F.when(F.col("http_status") == 200, F.try_parse_json("body")).alias("doc"),
         F.to_date("fetched_at").alias("run_day"))
 
@@ -109,14 +112,16 @@ def field_value(record: Column, f: Field) -> Column:
     return F.try_variant_get(record, _json_path(f.path), f.spark_type)
 
 
-def records(parsed: DataFrame, endpoint: str) -> DataFrame:
+def records(parsed: DataFrame, endpoint: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of the endpoint's record array in a readable 200 page.
 
-    Columns: page_id, fetch_id, run_day, pos (position in the page), rec.
+    Columns: page_id, fetch_id, run_day, the ``carry`` columns, pos (position
+    in the page) and rec.
     """
     arr = F.try_variant_get(F.col("doc"), f"$['{endpoint}']", "array<variant>")
     return (parsed.where((F.col("endpoint") == endpoint) & F.col("doc").isNotNull())
-            .select("page_id", "fetch_id", "run_day", F.posexplode(arr).alias("pos", "rec")))
+            .select("page_id", "fetch_id", "run_day", *carry,
+                    F.posexplode(arr).alias("pos", "rec")))
 
 
 def with_validation(recs: DataFrame, fields: list[Field]) -> DataFrame:
