@@ -58,6 +58,9 @@ class Lake:
            .partitionBy("snapshot_date").parquet(self.path(table)))
         return int(obs.get.get("rows", 0))
 
+    def has_table(self, table: str) -> bool:
+        return self._exists(self.path(table))
+
     def snapshots(self, table: str) -> DataFrame:
         """Every snapshot of ``table`` as one bag, with its ``snapshot_date``."""
         return self.spark.read.parquet(self.path(table))

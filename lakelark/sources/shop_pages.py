@@ -97,17 +97,20 @@ def _type_ok(t: Column, kind: str) -> Column:
     raise ValueError(kind)
 
 
-def rejection_reason(record: Column, fields: list[Field]) -> Column:
-    """The first failing field's reason, or NULL for a valid record."""
+def _reason_from_types(types: list[Column], fields: list[Field]) -> Column:
     reason = F.lit(None).cast("string")
-    for f in reversed(fields):
-        t = json_type(record, f.path)
+    for t, f in reversed(list(zip(types, fields))):
         reason = (F.when(t.isNull() | (t == "VOID"), F.lit(f"missing_or_null:{f.path}"))
                   .when(~_type_ok(t, f.kind), F.lit(f"wrong_type:{f.path}"))
                   .otherwise(reason))
     return reason
 
 
+def rejection_reason(record: Column, fields: list[Field]) -> Column:
+    """The first failing field's reason, or NULL for a valid record."""
+    return _reason_from_types([json_type(record, f.path) for f in fields], fields)
+
+
 def field_value(record: Column, f: Field) -> Column:
     return F.try_variant_get(record, _json_path(f.path), f.spark_type)
 
@@ -118,18 +121,27 @@ def records(parsed: DataFrame, endpoint: str, carry: tuple[str, ...] = ()) -> Da
     Columns: page_id, fetch_id, run_day, the ``carry`` columns, pos (position
     in the page) and rec.
     """
+    # An unreadable page has a NULL document and so explodes into no rows;
+    # filtering on the document would parse every body twice.
     arr = F.try_variant_get(F.col("doc"), f"$['{endpoint}']", "array<variant>")
-    return (parsed.where((F.col("endpoint") == endpoint) & F.col("doc").isNotNull())
+    return (parsed.where(F.col("endpoint") == endpoint)
             .select("page_id", "fetch_id", "run_day", *carry,
                     F.posexplode(arr).alias("pos", "rec")))
 
 
 def with_validation(recs: DataFrame, fields: list[Field]) -> DataFrame:
-    """Records with their ``reason`` (NULL when valid) and integer ``record_id``."""
-    rid = F.when(json_type(F.col("rec"), "id").isin(*INTEGER_TYPES),
-                 F.try_variant_get(F.col("rec"), "$.id", "bigint"))
-    return recs.withColumn("reason", rejection_reason(F.col("rec"), fields)) \
-        .withColumn("record_id", rid)
+    """Records with their ``reason`` (NULL when valid) and integer ``record_id``.
+
+    Each field's JSON type is computed once, in its own column, and the
+    reason is read off those columns.
+    """
+    names = [f"__t{i}" for i in range(len(fields))]
+    typed = recs.select("*", *[json_type(F.col("rec"), f.path).alias(n)
+                               for n, f in zip(names, fields)])
+    id_type = F.col(names[0]) if fields[0].path == "id" else json_type(F.col("rec"), "id")
+    rid = F.when(id_type.isin(*INTEGER_TYPES), F.try_variant_get(F.col("rec"), "$.id", "bigint"))
+    return (typed.withColumn("reason", _reason_from_types([F.col(n) for n in names], fields))
+            .withColumn("record_id", rid).drop(*names))
 
 
 def latest_copy(valid: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
