@@ -78,3 +78,33 @@ WHERE s.cust_id IS NOT NULL AND NOT EXISTS (
   SELECT 1 FROM sh_customers c
   WHERE c.cust_id = s.cust_id
     AND c.snapshot_date = (SELECT max(snapshot_date) FROM sh_customers))"""
+
+
+def _suite_sql() -> str:
+    from lakelark.plans.sales_reports import LOADED_FACT_CTE
+    dims = {
+        "dim_channels": "SELECT DISTINCT * FROM sh_channels",
+        "dim_products": "SELECT DISTINCT * EXCLUDE (snapshot_date) FROM sh_products WHERE "
+                        "snapshot_date = (SELECT max(snapshot_date) FROM sh_products)",
+        "dim_customers": "SELECT DISTINCT * EXCLUDE (snapshot_date) FROM sh_customers WHERE "
+                         "snapshot_date = (SELECT max(snapshot_date) FROM sh_customers)",
+        "dim_times": "SELECT DISTINCT * FROM sh_times",
+    }
+    ctes = ",\n".join(f"{n} AS ({q})" for n, q in dims.items())
+    parts = []
+    for name, key in DIMENSION_KEYS.items():
+        parts.append(f"SELECT '{name}' AS model, '{key}' AS column_name, 'not_null' AS check_name, "
+                     f"count(*) FILTER (WHERE {key} IS NULL) AS failures FROM {name}")
+        parts.append(f"SELECT '{name}', '{key}', 'unique', (SELECT count(*) FROM (SELECT {key} "
+                     f"FROM {name} WHERE {key} IS NOT NULL GROUP BY 1 HAVING count(*) > 1))")
+    parts.append("SELECT 'fct_sales', 'time_id', 'not_null', "
+                 "count(*) FILTER (WHERE time_id IS NULL) FROM fct_sales")
+    for column, dim in FACT_REFERENCES:
+        key = DIMENSION_KEYS[dim]
+        parts.append(f"SELECT 'fct_sales', '{column}', 'relationships', count(*) FROM fct_sales f "
+                     f"WHERE f.{column} IS NOT NULL AND NOT EXISTS "
+                     f"(SELECT 1 FROM {dim} d WHERE d.{key} = f.{column})")
+    return f"WITH {LOADED_FACT_CTE},\n{ctes}\n" + "\nUNION ALL ".join(parts)
+
+
+SALES_CHECK_SUITE_SQL = _suite_sql()

@@ -52,3 +52,12 @@ def test_matches_sql(spark, job, sql, dataset, request):
     cols, expected = duck(root, sql)
     assert df.columns == cols
     assert_same_bag(rows_of(df), expected)
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
+def test_sales_check_suite(spark, dataset, request):
+    root = request.getfixturevalue("odd" if dataset == "odd" else "sf001")
+    df = qu.sales_check_suite(spark, root)
+    cols, expected = duck(root, qu.SALES_CHECK_SUITE_SQL)
+    assert df.columns == cols
+    assert_same_bag(rows_of(df), expected)
