@@ -36,6 +36,11 @@ def staged_dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def load_dimensions(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
+    """Stage the lake's latest dimension snapshots and replace the warehouse dimensions."""
+    return load_dimensions_from(wh, {n: staged_dimension(spark, root, n) for n in DIMENSIONS})
+
+
+def load_dimensions_from(wh: Warehouse, staged: dict[str, DataFrame]) -> DataFrame:
     """Stage each dimension, then replace ``main.dim_<name>`` with it.
 
     Exact duplicate rows are kept once; nothing else is merged.  Every table
@@ -44,16 +49,16 @@ def load_dimensions(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
     wh.create_schema("staging")
     wh.create_schema("main")
     counts, errors = [], []
-    for name in DIMENSIONS:
+    for name, df in staged.items():
         try:
-            wh.replace("staging", name, staged_dimension(spark, root, name))
+            wh.replace("staging", name, df)
             n = wh.replace("main", f"dim_{name}", wh.table("staging", name).dropDuplicates())
             counts.append((f"dim_{name}", n))
         except Exception as exc:  # every table is tried before failing
             errors.append(f"{name}: {exc}")
     if errors:
         raise RuntimeError("dimension load failed for " + "; ".join(errors))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return wh.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 # -- fact ---------------------------------------------------------------------
