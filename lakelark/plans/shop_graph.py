@@ -94,3 +94,16 @@ SELECT product_id, snapshot_date, old_price, price AS new_price,
 FROM p WHERE old_price IS NOT NULL AND old_price <> price"""
 
 LATEST_LINES_SQL = _latest_lines_sql()
+
+PRODUCT_CO_PURCHASE_COMPONENTS_SQL = f"""
+WITH RECURSIVE inc AS (SELECT DISTINCT cart_id, product_id FROM ({LATEST_LINES_SQL})),
+links AS (SELECT DISTINCT a.product_id AS src, b.product_id AS dst
+          FROM inc a JOIN inc b ON a.cart_id = b.cart_id),
+reach(node, label) AS (
+  SELECT DISTINCT product_id, product_id FROM inc
+  UNION
+  SELECT l.dst, r.label FROM reach r JOIN links l ON r.node = l.src),
+comp AS (SELECT node AS product_id, min(label) AS component_id FROM reach GROUP BY node)
+SELECT product_id, component_id,
+       count(*) OVER (PARTITION BY component_id) AS component_size
+FROM comp"""
