@@ -100,3 +100,27 @@ def test_graph_on_hand_built_carts(spark):
     assert pairs == [(30, 31, 2)]
     ranks = {r.product_id: r.rank for r in weighted_pagerank(inc).collect()}
     assert abs(sum(ranks.values()) - 1.0) < 1e-9
+
+
+def _brute_pairs(carts, s):
+    from collections import Counter
+    c = Counter()
+    for ps in carts.values():
+        ps = sorted(set(ps))
+        for i, a in enumerate(ps):
+            for b in ps[i + 1:]:
+                c[(a, b)] += 1
+    return sorted((a, b, n) for (a, b), n in c.items() if n >= s)
+
+
+@pytest.mark.parametrize("support", [1, 2, 3])
+def test_pairs_with_large_carts_match_brute_force(spark, support):
+    # Made-up carts: three large ones (over the lowered size limit) that
+    # overlap each other and the small ones, plus small carts.
+    carts = {1: list(range(0, 12)), 2: list(range(6, 20)), 3: list(range(10, 25)) + [40],
+             4: [1, 2], 5: [1, 2, 30], 6: [30, 31], 7: [30, 31, 7], 8: [40, 41], 9: [11, 13],
+             10: [2, 2, 15]}
+    lines = spark.createDataFrame([(c, p) for c, ps in carts.items() for p in ps],
+                                  "cart_id bigint, product_id bigint")
+    got = sorted(rows_of(sg.co_purchase_pairs(incidence(lines), support, large_cart=5)))
+    assert got == _brute_pairs(carts, support)
