@@ -42,7 +42,8 @@ def co_purchase_pairs(inc: DataFrame, min_support: int = DEFAULT_MIN_SUPPORT,
                 .where(F.col("n") >= min_support).select("product_id"))
     kept = inc.join(frequent, "product_id", "left_semi")
     sizes = kept.groupBy("cart_id").agg(F.count(F.lit(1)).alias("size"))
-    tagged = kept.join(sizes, "cart_id")
+    # Read by every branch below: computed once, cut from the lineage.
+    tagged = kept.join(sizes, "cart_id").checkpoint(eager=True)
     small = tagged.where(F.col("size") <= large_cart).select("cart_id", "product_id")
     large = tagged.where(F.col("size") > large_cart).select("cart_id", "product_id")
 
@@ -53,6 +54,9 @@ def co_purchase_pairs(inc: DataFrame, min_support: int = DEFAULT_MIN_SUPPORT,
 
     small_counts = pairs_within(small, small, "cart_id").groupBy("product_a", "product_b") \
         .agg(F.count(F.lit(1)).alias("small_carts"))
+    if large.isEmpty():
+        return small_counts.where(F.col("small_carts") >= min_support) \
+            .withColumnRenamed("small_carts", "carts")
     if min_support <= 1:
         from_large = pairs_within(large, large, "cart_id").select("product_a", "product_b")
     else:
