@@ -46,8 +46,8 @@ def monthly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
                          .agg(exact_sum("amount_sold").alias("sold"),
                               F.sum("quantity_sold").cast("decimal(20,2)").alias("qty"),
                               F.count(F.lit(1)).alias("n")))
-    products = latest_dimension(read_table(spark, root, "sh_products")).select(
-        "prod_id", "prod_category")
+    products = latest_dimension(read_table(spark, root, "sh_products"),
+                                ["prod_id", "prod_category"])
     return (join_dimension(per_product_month, products, "prod_id")
             .groupBy("prod_category", "calendar_month_desc")
             .agg(exact_sum("sold").alias("total_sold"),
@@ -70,8 +70,8 @@ def top_products_per_category(spark: SparkSession, root: str, k: int = 5) -> Dat
     """The ``k`` best-selling products of each category, ties by product id."""
     per_product = _sales(spark, root).groupBy("prod_id").agg(
         exact_sum("amount_sold").alias("total_sold"))
-    products = latest_dimension(read_table(spark, root, "sh_products")).select(
-        "prod_id", "prod_name", "prod_category")
+    products = latest_dimension(read_table(spark, root, "sh_products"),
+                                ["prod_id", "prod_name", "prod_category"])
     ranked = top_k_per_group(
         join_dimension(per_product, products, "prod_id"), ["prod_category"],
         [F.col("total_sold").desc(), F.col("prod_id").asc()], k,
@@ -121,9 +121,9 @@ def orphan_sales_rows(spark: SparkSession, root: str) -> DataFrame:
     sales = _sales(spark, root)
     dims = [
         ("product", "prod_id",
-         latest_dimension(read_table(spark, root, "sh_products")).select("prod_id")),
+         latest_dimension(read_table(spark, root, "sh_products"), ["prod_id"])),
         ("customer", "cust_id",
-         latest_dimension(read_table(spark, root, "sh_customers")).select("cust_id")),
+         latest_dimension(read_table(spark, root, "sh_customers"), ["cust_id"])),
         ("channel", "channel_id", read_table(spark, root, "sh_channels").select("channel_id")),
         ("time", "time_id", read_table(spark, root, "sh_times").select("time_id")),
     ]
@@ -145,8 +145,8 @@ def country_region_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Amount sold, buying customers and rows per customer region and country."""
     per_customer = _sales(spark, root).groupBy("cust_id").agg(
         exact_sum("amount_sold").alias("sold"), F.count(F.lit(1)).alias("n"))
-    customers = latest_dimension(read_table(spark, root, "sh_customers")).select(
-        "cust_id", "country_id").distinct()
+    customers = latest_dimension(read_table(spark, root, "sh_customers"),
+                                 ["cust_id", "country_id"])
     countries = read_table(spark, root, "sh_countries").select(
         "country_id", "country_region", "country_name")
     joined = join_dimension(join_dimension(per_customer, customers, "cust_id"),

@@ -67,7 +67,7 @@ def revenue_by_channel(spark: SparkSession, root: str) -> DataFrame:
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
     """The ten best-selling product names in the loaded fact, ties by name."""
-    products = latest_dimension(read_table(spark, root, "sh_products"))
+    products = latest_dimension(read_table(spark, root, "sh_products"), ["prod_id", "prod_name"])
     return top_products_of(loaded_sales(spark, root), products)
 
 

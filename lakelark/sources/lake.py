@@ -27,6 +27,14 @@ def latest_snapshot_rows(df: DataFrame, date_col: str = "snapshot_date") -> Data
     return latest_snapshot(df, date_col).drop(date_col)
 
 
-def latest_dimension(df: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
-    """The latest snapshot with exact duplicate rows kept once."""
-    return latest_snapshot_rows(df, date_col).dropDuplicates()
+def latest_dimension(df: DataFrame, columns: list[str] | None = None,
+                     date_col: str = "snapshot_date") -> DataFrame:
+    """The latest snapshot with exact duplicate rows kept once.
+
+    With ``columns``, only those columns are read and deduplicated.  For a
+    snapshot whose rows sharing a key are copies of each other, this gives
+    the same join partners as deduplicating whole rows, while the scan reads
+    only the named columns.
+    """
+    rows = latest_snapshot_rows(df, date_col)
+    return (rows.select(*columns) if columns else rows).dropDuplicates()
