@@ -54,35 +54,31 @@ def snapshot_changes(snapshots: DataFrame, key: str,
                                         F.lit("removed").alias("change"))))
 
 
-def scd2_merge(history: DataFrame | None, snapshot: DataFrame, day: _dt.date,
-               key: str) -> DataFrame:
-    """Merge one snapshot (without its date column) into a type-2 history.
-
-    Open versions (``valid_to`` NULL) whose key is missing from the snapshot,
-    or whose values changed, are closed at ``day``; changed and new keys open
-    a version valid from ``day``.  Closed versions pass through untouched.
+def scd2_step(current: DataFrame | None, snapshot: DataFrame, day: _dt.date,
+              key: str) -> tuple[DataFrame | None, DataFrame]:
+    """Merge one snapshot (without its date column) into the open versions.
+
+    ``current`` holds the open versions (``valid_to`` NULL).  Returns the
+    versions closed at ``day`` -- keys missing from the snapshot or whose
+    values changed -- and the new open versions.  Closed versions never
+    change again, so a history store only appends them; each day's work is
+    proportional to the open versions, not to the whole history.
     """
     cols = [c for c in snapshot.columns if c != key]
-    snap = snapshot.dropDuplicates().select(
-        key, F.struct(*cols).alias("v"))
-    opened = snap.select(key, "v", F.lit(day).alias("valid_from"),
-                         F.lit(None).cast("date").alias("valid_to"))
-    if history is None:
-        merged = opened
-    else:
-        closed = history.where(F.col("valid_to").isNotNull())
-        current = history.where(F.col("valid_to").isNull())
-        j = current.alias("h").join(snap.alias("s"), key, "full_outer")
-        same = F.col("h.v") == F.col("s.v")
-        keep = j.where(F.col("h.v").isNotNull() & F.col("s.v").isNotNull() & same).select(
-            key, F.col("h.v").alias("v"), "h.valid_from", "h.valid_to")
-        close = j.where(F.col("h.v").isNotNull() & (F.col("s.v").isNull() | ~same)).select(
-            key, F.col("h.v").alias("v"), "h.valid_from", F.lit(day).alias("valid_to"))
-        open_new = j.where(F.col("s.v").isNotNull() & (F.col("h.v").isNull() | ~same)).select(
-            key, F.col("s.v").alias("v"), F.lit(day).alias("valid_from"),
-            F.lit(None).cast("date").alias("valid_to"))
-        merged = closed.unionByName(keep).unionByName(close).unionByName(open_new)
-    return merged
+    snap = snapshot.dropDuplicates().select(key, F.struct(*cols).alias("v"))
+    if current is None:
+        return None, snap.select(key, "v", F.lit(day).alias("valid_from"),
+                                 F.lit(None).cast("date").alias("valid_to"))
+    j = current.alias("h").join(snap.alias("s"), key, "full_outer")
+    same = F.col("h.v") == F.col("s.v")
+    closed = j.where(F.col("h.v").isNotNull() & (F.col("s.v").isNull() | ~same)).select(
+        key, F.col("h.v").alias("v"), "h.valid_from", F.lit(day).alias("valid_to"))
+    keep = j.where(F.col("h.v").isNotNull() & F.col("s.v").isNotNull() & same).select(
+        key, F.col("h.v").alias("v"), "h.valid_from", "h.valid_to")
+    opened = j.where(F.col("s.v").isNotNull() & (F.col("h.v").isNull() | ~same)).select(
+        key, F.col("s.v").alias("v"), F.lit(day).alias("valid_from"),
+        F.lit(None).cast("date").alias("valid_to"))
+    return closed, keep.unionByName(opened)
 
 
 def scd2_rows(history: DataFrame, key: str) -> DataFrame:

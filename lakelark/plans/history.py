@@ -3,7 +3,8 @@
 Snapshot days are few (one per landing day), so the merges iterate over
 days; each merge is one distributed join of the state with a snapshot, and
 the state is checkpointed to the shared checkpoint folder after every day
-so lineage stays one merge deep.
+so lineage stays one merge deep.  The type-2 history appends the versions a
+day closes and rewrites only the open ones.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelark.operators.history import scd2_merge, scd2_rows, snapshot_changes, upsert_snapshot
+from lakelark.operators.history import scd2_rows, scd2_step, snapshot_changes, upsert_snapshot
 from lakelark.session import new_work_dir
 from lakelark.sinks.warehouse import Warehouse
 from lakelark.sources.lake import read_table
@@ -31,13 +32,19 @@ def product_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
 def customer_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 customer history: one row per version with its validity days."""
     snapshots = read_table(spark, root, "sh_customers")
-    history = None
+    wh = Warehouse(spark, new_work_dir(spark, "history_warehouse"))
+    current = None
     for day in _days(snapshots):
         snap = snapshots.where(F.col("snapshot_date") == day).drop("snapshot_date")
-        history = scd2_merge(history, snap, day, "cust_id").checkpoint(eager=True)
-    wh = Warehouse(spark, new_work_dir(spark, "history_warehouse"))
-    wh.replace("main", "customer_history", scd2_rows(history, "cust_id"))
-    return wh.table("main", "customer_history")
+        closed, current = scd2_step(current, snap, day, "cust_id")
+        if closed is not None:
+            wh.append("main", "customer_history_closed", scd2_rows(closed, "cust_id"))
+        current = current.checkpoint(eager=True)
+    wh.replace("main", "customer_history_current", scd2_rows(current, "cust_id"))
+    history = wh.table("main", "customer_history_current")
+    if wh.exists("main", "customer_history_closed"):
+        history = wh.table("main", "customer_history_closed").unionByName(history)
+    return history
 
 
 def product_dimension_merge(spark: SparkSession, root: str) -> DataFrame:
