@@ -15,19 +15,28 @@ from lakelark.functions.money import exact_sum
 LATE_DELAY = "3 days 1 millisecond"
 
 
-def sales_stream(spark: SparkSession, landing_dir: str, schema) -> DataFrame:
-    """The landed sales batches as a stream (new files of the landing folder)."""
-    return spark.readStream.schema(schema).parquet(landing_dir)
+def sales_stream(spark: SparkSession, landing_dir: str, schema,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landed sales batches as a stream (new files of the landing folder).
+
+    ``max_files_per_trigger`` caps a micro-batch, e.g. for a long backfill.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(landing_dir)
 
 
 def start_append(spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
-                 schema, available_now: bool = True) -> StreamingQuery:
+                 schema, available_now: bool = True,
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append every newly landed row to a Parquet table partitioned by batch.
 
     The file sink commits each micro-batch through its metadata log together
     with the checkpoint, so a restart neither loses nor repeats a batch.
     """
-    writer = (sales_stream(spark, landing_dir, schema).writeStream.format("parquet")
+    writer = (sales_stream(spark, landing_dir, schema, max_files_per_trigger)
+              .writeStream.format("parquet")
               .option("checkpointLocation", checkpoint_dir)
               .partitionBy("batch_id").outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
