@@ -78,9 +78,21 @@ def _json_path(path: str) -> str:
     return "$" + "".join(f"['{p}']" for p in path.split("."))
 
 
-def json_type(record: Column, path: str) -> Column:
-    """The JSON type name of a field: NULL when absent, 'VOID' for a JSON null."""
-    return F.schema_of_variant(F.try_variant_get(record, _json_path(path), "variant"))
+def json_type(record: Column, path: str, kind: str | None = None) -> Column:
+    """The JSON type name of a field: NULL when absent, 'VOID' for a JSON null.
+
+    For a field expected to be an array or an object only that much is
+    checked (by whether it casts), since naming the full type of a nested
+    value would walk all of it.
+    """
+    value = F.try_variant_get(record, _json_path(path), "variant")
+    if kind in ("array", "object"):
+        target = "array<variant>" if kind == "array" else "map<string,variant>"
+        return (F.when(value.isNull(), F.lit(None).cast("string"))
+                .when(F.is_variant_null(value), F.lit("VOID"))
+                .when(F.try_variant_get(value, "$", target).isNotNull(), F.lit(kind.upper()))
+                .otherwise(F.lit("OTHER")))
+    return F.schema_of_variant(value)
 
 
 def _type_ok(t: Column, kind: str) -> Column:
@@ -108,7 +120,7 @@ def _reason_from_types(types: list[Column], fields: list[Field]) -> Column:
 
 def rejection_reason(record: Column, fields: list[Field]) -> Column:
     """The first failing field's reason, or NULL for a valid record."""
-    return _reason_from_types([json_type(record, f.path) for f in fields], fields)
+    return _reason_from_types([json_type(record, f.path, f.kind) for f in fields], fields)
 
 
 def field_value(record: Column, f: Field) -> Column:
@@ -136,7 +148,7 @@ def with_validation(recs: DataFrame, fields: list[Field]) -> DataFrame:
     reason is read off those columns.
     """
     names = [f"__t{i}" for i in range(len(fields))]
-    typed = recs.select("*", *[json_type(F.col("rec"), f.path).alias(n)
+    typed = recs.select("*", *[json_type(F.col("rec"), f.path, f.kind).alias(n)
                                for n, f in zip(names, fields)])
     id_type = F.col(names[0]) if fields[0].path == "id" else json_type(F.col("rec"), "id")
     rid = F.when(id_type.isin(*INTEGER_TYPES), F.try_variant_get(F.col("rec"), "$.id", "bigint"))
