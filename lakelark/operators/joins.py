@@ -10,22 +10,23 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (default: the module limit).
 
     ``limit(max_rows + 1)`` stops the scan early, so the check costs at most
     ``max_rows + 1`` rows however large the table is.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    limit = BROADCAST_ROW_LIMIT if max_rows is None else max_rows
+    return df.limit(limit + 1).count() <= limit
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` with a broadcast hint if it passes the row bound, else unchanged."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
-                   max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                   max_rows: int | None = None) -> DataFrame:
     """Join a fact to a dimension, broadcasting the dimension when it is small.
 
     NULL keys never match; duplicate dimension keys multiply fact rows, as in
@@ -35,7 +36,7 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
 
 
 def rows_without_parent(child: DataFrame, key: str, parent: DataFrame, parent_key: str,
-                        max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                        max_rows: int | None = None) -> DataFrame:
     """Child rows whose non-NULL ``key`` has no row in ``parent``.
 
     The child is not shuffled: its distinct keys are anti-joined with the
