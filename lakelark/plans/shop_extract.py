@@ -19,7 +19,7 @@ from lakelark.sources.lake import read_table
 from lakelark.sources.shop_pages import (CART_FIELDS, ENDPOINT_FIELDS, LINE_FIELDS,
                                          LISTING_PAGE_SIZE, PRODUCT_FIELDS, USER_FIELDS,
                                          field_value, latest_copy, parse_pages, records,
-                                         rejection_reason, with_validation)
+                                         rejection_reason, validated_records)
 
 ORDER_BASE_DATE = _dt.date(2024, 1, 1)
 PRODUCT_COLUMNS = ["product_id", "product_name", "category", "price", "brand", "rating",
@@ -32,7 +32,7 @@ LINE_COLUMNS = ["cart_id", "user_id", "product_id", "order_date", "quantity", "p
 
 def products_from_pages(parsed: DataFrame) -> DataFrame:
     """Valid product records, one per run day and product id."""
-    v = with_validation(records(parsed, "products"), PRODUCT_FIELDS).where(F.col("reason").isNull())
+    v = validated_records(parsed, "products", PRODUCT_FIELDS).where(F.col("reason").isNull())
     rec = F.col("rec")
     cols = {f.column: field_value(rec, f) for f in PRODUCT_FIELDS}
     cols["brand"] = F.try_variant_get(rec, "$.brand", "string")
@@ -43,7 +43,7 @@ def products_from_pages(parsed: DataFrame) -> DataFrame:
 
 def users_from_pages(parsed: DataFrame) -> DataFrame:
     """Valid user records with city, state and country lifted out of the address."""
-    v = with_validation(records(parsed, "users"), USER_FIELDS).where(F.col("reason").isNull())
+    v = validated_records(parsed, "users", USER_FIELDS).where(F.col("reason").isNull())
     rec = F.col("rec")
     cols = {f.column: field_value(rec, f) for f in USER_FIELDS if f.column}
     v = v.select("run_day", "page_id", "pos", *[c.alias(n) for n, c in cols.items()])
@@ -65,7 +65,7 @@ def cart_lines_from_carts(carts: DataFrame, base: _dt.date = ORDER_BASE_DATE) ->
 
 def carts_from_pages(parsed: DataFrame) -> DataFrame:
     """Valid carts, one per run day and cart id, with their raw line array."""
-    v = with_validation(records(parsed, "carts"), CART_FIELDS).where(F.col("reason").isNull())
+    v = validated_records(parsed, "carts", CART_FIELDS).where(F.col("reason").isNull())
     rec = F.col("rec")
     v = v.select("run_day", "page_id", "pos",
                  field_value(rec, CART_FIELDS[0]).alias("cart_id"),
@@ -86,7 +86,7 @@ def quarantine_from_pages(parsed: DataFrame) -> DataFrame:
                          F.lit("unparseable_page").alias("reason")))
     out = bad_pages
     for endpoint, fields in ENDPOINT_FIELDS.items():
-        bad = (with_validation(records(parsed, endpoint), fields)
+        bad = (validated_records(parsed, endpoint, fields)
                .where(F.col("reason").isNotNull())
                .select("page_id", F.lit(endpoint).alias("endpoint"), "record_id", "reason"))
         out = out.unionByName(bad)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakelark.sources.lake import read_table
 from lakelark.sources.shop_pages import (CART_FIELDS, LINE_FIELDS, latest_copy, parse_pages,
-                                         records, rejection_reason, with_validation)
+                                         rejection_reason, validated_records)
 
 # Money totals may differ by rounding to the cent; half a cent is tolerated.
 MONEY_TOLERANCE = 0.005
@@ -27,7 +27,7 @@ def cart_consistency(parsed: DataFrame) -> DataFrame:
     stated and computed.  A missing stated figure counts as a disagreement.
     Carts are deduplicated per run day as in the cart extract.
     """
-    v = with_validation(records(parsed, "carts"), CART_FIELDS).where(F.col("reason").isNull())
+    v = validated_records(parsed, "carts", CART_FIELDS).where(F.col("reason").isNull())
     rec = F.col("rec")
     carts = v.select(
         "run_day", "page_id", "pos",

@@ -141,18 +141,24 @@ def records(parsed: DataFrame, endpoint: str, carry: tuple[str, ...] = ()) -> Da
                     F.posexplode(arr).alias("pos", "rec")))
 
 
-def with_validation(recs: DataFrame, fields: list[Field]) -> DataFrame:
-    """Records with their ``reason`` (NULL when valid) and integer ``record_id``.
+def validated_records(parsed: DataFrame, endpoint: str, fields: list[Field],
+                      carry: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`records` with each record's ``reason`` (NULL when valid) and ``record_id``.
 
-    Each field's JSON type is computed once, in its own column, and the
-    reason is read off those columns.
+    The JSON types are computed per array element before the explode, so a
+    later filter on ``reason`` cannot be pushed below them and recompute them.
     """
     names = [f"__t{i}" for i in range(len(fields))]
-    typed = recs.select("*", *[json_type(F.col("rec"), f.path, f.kind).alias(n)
-                               for n, f in zip(names, fields)])
+    arr = F.try_variant_get(F.col("doc"), f"$['{endpoint}']", "array<variant>")
+    typed = F.transform(arr, lambda r: F.struct(
+        r.alias("rec"), *[json_type(r, f.path, f.kind).alias(n) for n, f in zip(names, fields)]))
+    recs = (parsed.where(F.col("endpoint") == endpoint)
+            .select("page_id", "fetch_id", "run_day", *carry,
+                    F.posexplode(typed).alias("pos", "item"))
+            .select("page_id", "fetch_id", "run_day", *carry, "pos", "item.*"))
     id_type = F.col(names[0]) if fields[0].path == "id" else json_type(F.col("rec"), "id")
     rid = F.when(id_type.isin(*INTEGER_TYPES), F.try_variant_get(F.col("rec"), "$.id", "bigint"))
-    return (typed.withColumn("reason", _reason_from_types([F.col(n) for n in names], fields))
+    return (recs.withColumn("reason", _reason_from_types([F.col(n) for n in names], fields))
             .withColumn("record_id", rid).drop(*names))
 
 
