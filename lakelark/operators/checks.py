@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakelark.operators.joins import rows_without_parent
+from lakelark.operators.joins import bounded_broadcast, rows_without_parent
 
 
 def not_null_violations(df: DataFrame, column: str) -> DataFrame:
@@ -34,32 +34,39 @@ def relationship_violations(child: DataFrame, column: str, parent: DataFrame,
 
 @dataclass(frozen=True)
 class Check:
-    """One declared check of a model column."""
+    """One declared check of a model column, with a one-row count of its failures."""
 
     model: str
     column: str
     check: str
-    violations: DataFrame
+    failures: DataFrame
 
 
 def not_null(model: str, df: DataFrame, column: str) -> Check:
-    return Check(model, column, "not_null", not_null_violations(df, column).select(F.lit(1)))
+    return Check(model, column, "not_null", not_null_violations(df, column).agg(
+        F.count(F.lit(1)).alias("failures")))
 
 
 def unique(model: str, df: DataFrame, column: str) -> Check:
-    return Check(model, column, "unique", unique_violations(df, column).select(F.lit(1)))
+    return Check(model, column, "unique", unique_violations(df, column).agg(
+        F.count(F.lit(1)).alias("failures")))
 
 
 def relationships(model: str, df: DataFrame, column: str, parent: DataFrame, field: str) -> Check:
-    return Check(model, column, "relationships",
-                 relationship_violations(df, column, parent, field).select(F.lit(1)))
+    """Child rows without a parent, counted from per-key row counts in one pass."""
+    per_key = (df.where(F.col(column).isNotNull()).groupBy(column)
+               .agg(F.count(F.lit(1)).alias("n")))
+    parents = parent.where(F.col(field).isNotNull()).select(F.col(field).alias(column)).distinct()
+    orphans = per_key.join(bounded_broadcast(parents), column, "left_anti")
+    return Check(model, column, "relationships", orphans.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("failures")))
 
 
 def run_suite(checks: list[Check]) -> DataFrame:
     """One row per check: model, column_name, check_name and its failure count."""
-    parts = [c.violations.agg(F.count(F.lit(1)).alias("failures"))
-             .select(F.lit(c.model).alias("model"), F.lit(c.column).alias("column_name"),
-                     F.lit(c.check).alias("check_name"), "failures")
+    parts = [c.failures.select(F.lit(c.model).alias("model"),
+                               F.lit(c.column).alias("column_name"),
+                               F.lit(c.check).alias("check_name"), "failures")
              for c in checks]
     out = parts[0]
     for p in parts[1:]:
