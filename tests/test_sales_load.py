@@ -71,3 +71,25 @@ def test_unaudited_partition_is_invisible(spark):
     assert ld.loaded_fact(wh).count() == 1
     ld.load_fact(spark.createDataFrame(b1 + b2, SALES_DDL), wh)
     assert sorted(r.batch_id for r in ld.loaded_fact(wh).collect()) == [1, 2, 2]
+
+
+def test_reports_on_hand_built_fact(spark):
+    from lakelark.plans import sales_reports as rp
+    d = dt.datetime
+    b1 = _rows(1, [(d(2020, 12, 30), 1, "10.10"), (d(2020, 12, 31), 2, "20.20")])
+    b2 = _rows(2, [(d(2020, 12, 31), 1, "5.00"), (d(2021, 1, 1), 1, "10.10"),
+                   (d(2021, 1, 1), 3, "0.10"), (None, 3, "1.00")])
+    wh = Warehouse(spark, new_work_dir(spark, "test_wh"))
+    ld.load_fact(spark.createDataFrame(b1 + b2, SALES_DDL), wh)
+    fact = ld.loaded_fact(wh)
+    channels = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")],
+                                     "channel_id bigint, channel_desc string")
+    ranks = {r.channel_desc: (str(r.total_sold), r.channel_rank)
+             for r in rp.channel_rank_of(rp.revenue_by_channel_of(fact, channels)).collect()}
+    assert ranks == {"A": ("20.20", 1), "B": ("20.20", 1), "C": ("0.10", 2)}
+    times = spark.createDataFrame(
+        [(d(2020, 12, 30), 2020), (d(2020, 12, 31), 2020), (d(2021, 1, 1), 2021)],
+        "time_id timestamp_ntz, calendar_year bigint")
+    years = {r.calendar_year: str(r.total_sold)
+             for r in rp.revenue_by_year_of(fact, times).collect()}
+    assert years == {2020: "30.30", 2021: "10.20"}
