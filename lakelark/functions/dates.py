@@ -46,8 +46,12 @@ def day_floor(ts: Column) -> Column:
 
 
 def snapshot_stamp(run_ts: _dt.datetime | Column) -> Column:
-    """The UTC day label yyyyMMdd of a landing run."""
-    c = F.lit(run_ts) if isinstance(run_ts, _dt.datetime) else run_ts
+    """The UTC day label yyyyMMdd of a landing run.
+
+    Takes a datetime (naive ones are read as UTC) or a zone-free UTC
+    wall-clock column.
+    """
+    c = ntz_literal(run_ts) if isinstance(run_ts, _dt.datetime) else run_ts
     return F.date_format(c, "yyyyMMdd")
 
 
@@ -68,3 +72,17 @@ def utc_instant(wall_clock: Column) -> Column:
                + F.second(wall_clock)).cast("bigint")
     fraction = F.date_format(wall_clock, "SSSSSS").cast("bigint")
     return F.timestamp_micros(days * 86_400_000_000 + seconds * 1_000_000 + fraction)
+
+
+def ntz_literal(value: _dt.datetime | None) -> Column:
+    """A zone-free TIMESTAMP_NTZ literal of a naive wall-clock datetime.
+
+    ``F.lit`` of a naive datetime yields a zone-aware timestamp read in the
+    Python process's local zone; going through the ISO text keeps the wall
+    clock exact whatever the process and session zones are.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    if value.tzinfo is not None:
+        value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -17,6 +17,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from lakelark.functions.dates import ntz_literal
 
 from lakelark.operators.joins import bounded_broadcast
 
@@ -47,7 +50,10 @@ def batch_marks(landed: DataFrame, prior_has_rows: bool = False, prior_max=None,
     if prior_has_rows:
         base_is_null = F.lit(prior_max is None)
         has_rows = F.lit(True)
-        target = F.greatest(F.lit(prior_max).cast(landed.schema[time_col].dataType), prev_max)
+        time_type = landed.schema[time_col].dataType
+        prior = (ntz_literal(prior_max) if isinstance(time_type, T.TimestampNTZType)
+                 else F.lit(prior_max).cast(time_type))
+        target = F.greatest(prior, prev_max)
     else:
         boot_max = F.first("batch_max", ignorenulls=False).over(everything)
         base_is_null = boot_max.isNull()

@@ -15,6 +15,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakelark.functions.dates import ntz_literal
 from lakelark.session import new_work_dir
 from lakelark.sinks.lake import Lake
 from lakelark.sources.lake import latest_snapshot_rows, read_table
@@ -81,7 +82,7 @@ def extract_fact(source: SourceReader, lake: Lake, landed_on: _dt.date,
     """
     rows = source(FACT_TABLE)
     if watermark is not None:
-        rows = rows.where(F.col("time_id") > F.lit(watermark))
+        rows = rows.where(F.col("time_id") > ntz_literal(watermark))
     if rows.isEmpty():
         return None
     batch_id = next_batch_id(lake)
