@@ -6,7 +6,10 @@ cart (quadratic in cart size, and a hot cart would dominate), both algorithms
 work on the bipartite incidence (cart, product):
 
 * components: a product's label is the least label of its carts, a cart's
-  label the least label of its products, iterated to a fixed point;
+  label the least label of its products; after each such round every label
+  jumps to its own label's label (pointer jumping), so a long chain of carts
+  is resolved in a number of rounds that grows with the logarithm of its
+  length rather than with the length;
 * PageRank: sum_a rank(a) * w(a, v) / W(a) equals, over the carts c holding
   v, the cart total S_c = sum_{a in c} rank(a) / W(a) minus v's own share, and
   W(a) = sum_{c holding a} (|c| - 1).
@@ -21,10 +24,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_COMPONENT_ROUNDS = 1000
 DAMPING = 0.85
-MAX_RANK_ROUNDS = 500
-RANK_TOLERANCE = 1e-13
+# PageRank stops when no rank moves by more than this fraction in a round;
+# the error left is then below about six times that, far inside 1e-6.
+RANK_TOLERANCE = 1e-10
+MAX_RANK_ROUNDS = 1000
 
 
 def incidence(lines: DataFrame, group: str = "cart_id", node: str = "product_id") -> DataFrame:
@@ -38,18 +42,22 @@ def connected_components(inc: DataFrame, group: str = "cart_id",
     """Per node: ``component_id`` (least node id reachable) and ``component_size``."""
     inc = inc.checkpoint(eager=True)
     labels = inc.groupBy(node).agg(F.col(node).alias("label")).checkpoint(eager=True)
-    for _ in range(MAX_COMPONENT_ROUNDS):
+    # Labels only ever decrease and stay within their component, so the loop
+    # ends; each round either lowers some label or stops.
+    while True:
         per_group = (inc.join(labels, node).groupBy(group)
                      .agg(F.min("label").alias("group_label")))
-        new = (inc.join(per_group, group).groupBy(node)
-               .agg(F.min("group_label").alias("label"))).checkpoint(eager=True)
+        hooked = (inc.join(per_group, group).groupBy(node)
+                  .agg(F.min("group_label").alias("label")))
+        parent = hooked.select(F.col(node).alias("label"), F.col("label").alias("grand"))
+        new = (hooked.join(parent, "label", "left")
+               .select(node, F.least("label", F.coalesce("grand", "label")).alias("label"))
+               .checkpoint(eager=True))
         changed = (new.join(labels.withColumnRenamed("label", "old"), node)
                    .where(F.col("label") < F.col("old")).limit(1).count())
         labels = new
         if changed == 0:
             break
-    else:
-        raise RuntimeError("components did not converge")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         node, F.col("label").alias("component_id"), "component_size")
@@ -60,7 +68,7 @@ def weighted_pagerank(inc: DataFrame, group: str = "cart_id", node: str = "produ
     """PageRank on the weighted co-occurrence graph of ``inc``; ranks sum to 1.
 
     Nodes without links (W = 0) spread their rank evenly over all nodes.
-    Iterates until the L1 change is below ``tolerance``.
+    Iterates until no rank changes by more than ``tolerance`` of itself.
     """
     inc = inc.checkpoint(eager=True)
     sizes = inc.groupBy(group).agg(F.count(F.lit(1)).alias("size"))
@@ -84,7 +92,8 @@ def weighted_pagerank(inc: DataFrame, group: str = "cart_id", node: str = "produ
                                                  - F.col("k") * F.col("x") + dangling / n))
                        .alias("new_rank"))
                .checkpoint(eager=True))
-        delta = new.agg(F.sum(F.abs(F.col("new_rank") - F.col("rank")))).first()[0]
+        delta = new.agg(F.max(F.abs(F.col("new_rank") - F.col("rank"))
+                              / F.col("new_rank"))).first()[0]
         ranks = new.select(node, "k", "w_out", F.col("new_rank").alias("rank"))
         if delta < tolerance:
             break

@@ -124,3 +124,15 @@ def test_pairs_with_large_carts_match_brute_force(spark, support):
                                   "cart_id bigint, product_id bigint")
     got = sorted(rows_of(sg.co_purchase_pairs(incidence(lines), support, large_cart=5)))
     assert got == _brute_pairs(carts, support)
+
+
+def test_components_on_a_long_chain(spark):
+    # Made-up carts linking products 0-1, 1-2, ..., 299-300 into one long chain,
+    # plus a separate pair.
+    rows = [(i, i) for i in range(300)] + [(i, i + 1) for i in range(300)] + [(900, 1000),
+                                                                               (900, 1001)]
+    lines = spark.createDataFrame(rows, "cart_id bigint, product_id bigint")
+    got = {r.product_id: (r.component_id, r.component_size)
+           for r in connected_components(incidence(lines)).collect()}
+    assert all(got[p] == (0, 301) for p in range(301))
+    assert got[1000] == got[1001] == (1000, 2)
