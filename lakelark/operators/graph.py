@@ -78,11 +78,11 @@ def weighted_pagerank(inc: DataFrame, group: str = "cart_id", node: str = "produ
     n = nodes.count()
     ranks = nodes.select(node, "k", "w_out", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
     base = (1.0 - damping) / n
+    dangling = ranks.where(F.col("w_out") == 0).select(
+        F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for _ in range(MAX_RANK_ROUNDS):
         share = F.when(F.col("w_out") > 0, F.col("rank") / F.col("w_out")).otherwise(0.0)
         x = ranks.withColumn("x", share)
-        dangling = x.where(F.col("w_out") == 0).select(
-            F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         cart_sum = (inc.join(x.select(node, "x"), node).groupBy(group)
                     .agg(F.sum("x").alias("s")))
         inflow = (inc.join(cart_sum, group).groupBy(node).agg(F.sum("s").alias("sum_s")))
@@ -92,8 +92,12 @@ def weighted_pagerank(inc: DataFrame, group: str = "cart_id", node: str = "produ
                                                  - F.col("k") * F.col("x") + dangling / n))
                        .alias("new_rank"))
                .checkpoint(eager=True))
-        delta = new.agg(F.max(F.abs(F.col("new_rank") - F.col("rank"))
-                              / F.col("new_rank"))).first()[0]
+        # One pass gives both the convergence measure and the next round's
+        # rank held by nodes without links.
+        delta, dangling = new.agg(
+            F.max(F.abs(F.col("new_rank") - F.col("rank")) / F.col("new_rank")),
+            F.coalesce(F.sum(F.when(F.col("w_out") == 0, F.col("new_rank"))), F.lit(0.0))
+        ).first()
         ranks = new.select(node, "k", "w_out", F.col("new_rank").alias("rank"))
         if delta < tolerance:
             break
