@@ -125,13 +125,20 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def pending_row_count(spark: SparkSession, root: str) -> DataFrame:
     """Per appended batch: the fact's maximum before it, and rows appended, late or NULL."""
-    landed = read_table(spark, root, "sh_sales")
+    return pending_counts(read_table(spark, root, "sh_sales"))
+
+
+def pending_counts(landed: DataFrame) -> DataFrame:
+    """Per non-bootstrap batch: rows the load appends, drops as late, or drops as NULL."""
     marks = batch_marks(landed).where(F.col("mode") == "append")
     t, tm = F.col("time_id"), F.col("target_max")
     return (with_marks(landed, marks)
             .groupBy("batch_id", "target_max")
             .agg(F.count(F.when(t > tm, 1)).alias("pending_rows"),
-                 F.count(F.when(t <= tm, 1)).alias("late_rows"),
+                 # Every dated row not appended is late; with no maximum yet
+                 # (a bootstrap of NULL times) nothing can be appended.
+                 F.count(F.when(t.isNotNull() & ~F.coalesce(t > tm, F.lit(False)), 1))
+                 .alias("late_rows"),
                  F.count(F.when(t.isNull(), 1)).alias("null_time_rows")))
 
 
@@ -188,7 +195,8 @@ PENDING_ROW_COUNT_SQL = f"""
 WITH {BATCH_MARKS_CTE}
 SELECT s.batch_id, m.target_max,
        count(*) FILTER (WHERE s.time_id > m.target_max) AS pending_rows,
-       count(*) FILTER (WHERE s.time_id <= m.target_max) AS late_rows,
+       count(*) FILTER (WHERE s.time_id IS NOT NULL
+                        AND NOT coalesce(s.time_id > m.target_max, false)) AS late_rows,
        count(*) FILTER (WHERE s.time_id IS NULL) AS null_time_rows
 FROM sh_sales s JOIN batch_marks m USING (batch_id)
 WHERE m.mode = 'append'

@@ -93,3 +93,20 @@ def test_reports_on_hand_built_fact(spark):
     years = {r.calendar_year: str(r.total_sold)
              for r in rp.revenue_by_year_of(fact, times).collect()}
     assert years == {2020: "30.30", 2021: "10.20"}
+
+
+def test_bootstrap_of_null_times_appends_nothing_later(spark):
+    from lakelark.operators.incremental import batch_marks, loaded_rows
+    d = dt.datetime
+    rows = _rows(1, [(None, 1, "1.00"), (None, 2, "2.00")]) + \
+        _rows(2, [(d(2021, 1, 1), 1, "3.00"), (None, 1, "4.00")])
+    landed = spark.createDataFrame(rows, SALES_DDL)
+    marks = {r.batch_id: (r.mode, r.target_max) for r in batch_marks(landed).collect()}
+    assert marks == {1: ("bootstrap", None), 2: ("append", None)}
+    assert loaded_rows(landed).count() == 2
+    wh = Warehouse(spark, new_work_dir(spark, "test_wh"))
+    ld.load_fact(landed.where(F.col("batch_id") == 1), wh)
+    ld.load_fact(landed, wh)
+    assert ld.loaded_fact(wh).count() == 2
+    counts = [tuple(r) for r in ld.pending_counts(landed).collect()]
+    assert counts == [(2, None, 0, 1, 1)]
