@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakelark.functions.money import exact_sum
 from lakelark.operators import checks
-from lakelark.plans.sales_reports import loaded_sales
+from lakelark.plans.sales_reports import LOADED_FACT_CTE, loaded_sales
 from lakelark.sources.lake import latest_dimension, latest_snapshot_rows, read_table
 
 
@@ -81,7 +83,6 @@ WHERE s.cust_id IS NOT NULL AND NOT EXISTS (
 
 
 def _suite_sql() -> str:
-    from lakelark.plans.sales_reports import LOADED_FACT_CTE
     dims = {
         "dim_channels": "SELECT DISTINCT * FROM sh_channels",
         "dim_products": "SELECT DISTINCT * EXCLUDE (snapshot_date) FROM sh_products WHERE "
@@ -108,3 +109,27 @@ def _suite_sql() -> str:
 
 
 SALES_CHECK_SUITE_SQL = _suite_sql()
+
+
+def sales_batch_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed sales batch: landing day, rows, exact amount, distinct customers and
+    products, first and last sale time and rows without a time -- a daily view of
+    what each extract landed."""
+    t = F.col("time_id")
+    return (read_table(spark, root, "sh_sales").groupBy("batch_id")
+            .agg(F.max("snapshot_date").alias("landed_on"),
+                 F.count(F.lit(1)).alias("sales_rows"),
+                 exact_sum("amount_sold").alias("total_sold"),
+                 F.countDistinct("cust_id").alias("customers"),
+                 F.countDistinct("prod_id").alias("products"),
+                 F.min(t).alias("first_sale"), F.max(t).alias("last_sale"),
+                 F.count(F.when(t.isNull(), 1)).alias("null_time_rows")))
+
+
+SALES_BATCH_SUMMARY_SQL = """
+SELECT batch_id, max(snapshot_date) AS landed_on, count(*) AS sales_rows,
+       CAST(sum(amount_sold) AS DECIMAL(20,2)) AS total_sold,
+       count(DISTINCT cust_id) AS customers, count(DISTINCT prod_id) AS products,
+       min(time_id) AS first_sale, max(time_id) AS last_sale,
+       count(*) FILTER (WHERE time_id IS NULL) AS null_time_rows
+FROM sh_sales GROUP BY batch_id"""

@@ -37,6 +37,7 @@ CASES = [
     (qu.check_not_null, qu.CHECK_NOT_NULL_SQL),
     (qu.check_unique, qu.CHECK_UNIQUE_SQL),
     (qu.check_relationships, qu.CHECK_RELATIONSHIPS_SQL),
+    (qu.sales_batch_summary, qu.SALES_BATCH_SUMMARY_SQL),
     (ex.sales_full_extract, ex.SALES_FULL_EXTRACT_SQL),
     (ex.sales_incremental_extract, ex.SALES_INCREMENTAL_EXTRACT_SQL),
     (ex.sales_dimension_extract, ex.SALES_DIMENSION_EXTRACT_SQL),
