@@ -194,7 +194,7 @@ def _duck_path(path: str) -> str:
     return "$." + ".".join(f'"{p}"' for p in path.split("."))
 
 
-def _duck_reason(fields, rec: str = "rec") -> str:
+def duckdb_rejection_reason(fields, rec: str = "rec") -> str:
     arms = []
     for f in fields:
         t = f"json_type({rec}, '{_duck_path(f.path)}')"
@@ -218,33 +218,33 @@ FROM (SELECT *, CAST(json_extract(body, '$.{endpoint}') AS JSON[]) AS arr FROM s
       WHERE endpoint = '{endpoint}' AND http_status = 200 AND json_valid(body))"""
 
 
-def _duck_latest(endpoint: str, fields, key: str, extra: str = "") -> str:
+def duckdb_latest_records(endpoint: str, fields, key: str, extra: str = "") -> str:
     values = ", ".join(_duck_value(f) for f in fields if f.column)
     return f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT run_day AS snapshot_date, {values}{extra},
          row_number() OVER (PARTITION BY run_day, CAST(json_extract(rec, '$.id') AS BIGINT)
                             ORDER BY page_id DESC, pos DESC) AS rn
-  FROM ({_duck_records(endpoint)}) WHERE {_duck_reason(fields)} IS NULL) WHERE rn = 1"""
+  FROM ({_duck_records(endpoint)}) WHERE {duckdb_rejection_reason(fields)} IS NULL) WHERE rn = 1"""
 
 
 SHOP_PRODUCTS_EXTRACT_SQL = f"""
 SELECT product_id, product_name, category, price, brand, rating, stock, snapshot_date
-FROM ({_duck_latest("products", PRODUCT_FIELDS, "product_id",
+FROM ({duckdb_latest_records("products", PRODUCT_FIELDS, "product_id",
                     ", json_extract_string(rec, '$.brand') AS brand")})"""
 
 SHOP_USERS_EXTRACT_SQL = f"""
 SELECT user_id, first_name, last_name, age, gender, city, state, country, snapshot_date
-FROM ({_duck_latest("users", USER_FIELDS, "user_id")})"""
+FROM ({duckdb_latest_records("users", USER_FIELDS, "user_id")})"""
 
 SHOP_CARTS_EXTRACT_SQL = f"""
-WITH carts AS ({_duck_latest("carts", CART_FIELDS, "cart_id",
+WITH carts AS ({duckdb_latest_records("carts", CART_FIELDS, "cart_id",
                              ", CAST(json_extract(rec, '$.products') AS JSON[]) AS lines")}),
 lines AS (SELECT snapshot_date, cart_id, user_id, unnest(lines) AS line FROM carts)
 SELECT cart_id, user_id, {_duck_value(LINE_FIELDS[0], "line")},
        CAST(DATE '2024-01-01' + CAST(cart_id - 1 AS INTEGER) AS DATE) AS order_date,
        {", ".join(_duck_value(f, "line") for f in LINE_FIELDS[1:])}, snapshot_date
-FROM lines WHERE {_duck_reason(LINE_FIELDS, "line")} IS NULL"""
+FROM lines WHERE {duckdb_rejection_reason(LINE_FIELDS, "line")} IS NULL"""
 
 SHOP_RECORD_QUARANTINE_SQL = "SELECT page_id, endpoint, NULL::BIGINT AS record_id, " \
     "'unparseable_page' AS reason FROM shop_pages WHERE http_status = 200 AND NOT json_valid(body)" \
@@ -252,7 +252,7 @@ SHOP_RECORD_QUARANTINE_SQL = "SELECT page_id, endpoint, NULL::BIGINT AS record_i
 UNION ALL SELECT page_id, '{e}' AS endpoint,
   CASE WHEN json_type(rec, '$.id') IN ('BIGINT', 'UBIGINT')
        THEN CAST(json_extract(rec, '$.id') AS BIGINT) END AS record_id, reason
-FROM (SELECT *, {_duck_reason(fields)} AS reason FROM ({_duck_records(e)})) WHERE reason IS NOT NULL"""
+FROM (SELECT *, {duckdb_rejection_reason(fields)} AS reason FROM ({_duck_records(e)})) WHERE reason IS NOT NULL"""
               for e, fields in ENDPOINT_FIELDS.items())
 
 SHOP_PAGE_AUDIT_SQL = f"""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lakelark.functions.money import growth_pct
 from lakelark.operators.graph import connected_components, incidence, weighted_pagerank
-from lakelark.plans.shop_extract import cart_lines_from_pages, products_from_pages
+from lakelark.plans.shop_extract import (SHOP_CARTS_EXTRACT_SQL, SHOP_PRODUCTS_EXTRACT_SQL,
+                                         cart_lines_from_pages, products_from_pages)
 from lakelark.sources.lake import latest_snapshot_rows, read_table
 from lakelark.sources.shop_pages import parse_pages
 
@@ -113,13 +114,11 @@ def shop_price_history(spark: SparkSession, root: str) -> DataFrame:
 
 # DuckDB statements stating what the pair count and price history return.
 def _latest_lines_sql() -> str:
-    from lakelark.plans.shop_extract import SHOP_CARTS_EXTRACT_SQL
     return (f"SELECT * FROM ({SHOP_CARTS_EXTRACT_SQL}) x WHERE snapshot_date = "
             f"(SELECT max(snapshot_date) FROM ({SHOP_CARTS_EXTRACT_SQL}) y)")
 
 
 def _products_sql() -> str:
-    from lakelark.plans.shop_extract import SHOP_PRODUCTS_EXTRACT_SQL
     return SHOP_PRODUCTS_EXTRACT_SQL
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakelark.plans.shop_extract import duckdb_latest_records, duckdb_rejection_reason
 from lakelark.sources.lake import read_table
 from lakelark.sources.shop_pages import (CART_FIELDS, LINE_FIELDS, latest_copy, parse_pages,
                                          rejection_reason, validated_records)
@@ -69,15 +70,14 @@ def shop_cart_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _consistency_sql() -> str:
-    from lakelark.plans.shop_extract import _duck_latest, _duck_reason
     extra = (", CAST(json_extract(rec, '$.total') AS DOUBLE) AS total"
              ", CAST(json_extract(rec, '$.discountedTotal') AS DOUBLE) AS discounted_total"
              ", CAST(json_extract(rec, '$.totalProducts') AS DOUBLE) AS total_products"
              ", CAST(json_extract(rec, '$.totalQuantity') AS DOUBLE) AS total_quantity"
              ", CAST(json_extract(rec, '$.products') AS JSON[]) AS lines")
-    valid = f"list_filter(lines, lambda line: ({_duck_reason(LINE_FIELDS, 'line')}) IS NULL)"
+    valid = f"list_filter(lines, lambda line: ({duckdb_rejection_reason(LINE_FIELDS, 'line')}) IS NULL)"
     return f"""
-WITH carts AS ({_duck_latest("carts", CART_FIELDS, "cart_id", extra)}),
+WITH carts AS ({duckdb_latest_records("carts", CART_FIELDS, "cart_id", extra)}),
 sums AS (
   SELECT snapshot_date, cart_id, user_id, total, discounted_total, total_products,
          total_quantity, {valid} AS ok FROM carts),
