@@ -114,14 +114,14 @@ def landed_batch(lake: Lake, batch_id: int | None) -> DataFrame:
 def sales_dimension_extract(spark: SparkSession, root: str,
                             day: _dt.date = DEFAULT_LANDING_DAY) -> DataFrame:
     """Land dated snapshots of the four source dimensions; report rows per table."""
-    lake = Lake(spark, new_work_dir(spark, "sales_lake"))
+    lake = Lake(spark, new_work_dir(spark, "sales_lake"), new=True)
     return extract_dimensions(lake_source(spark, root), lake, day)
 
 
 def sales_full_extract(spark: SparkSession, root: str,
                        day: _dt.date = DEFAULT_LANDING_DAY) -> DataFrame:
     """Land the whole source fact as one batch and record its high-water mark."""
-    lake = Lake(spark, new_work_dir(spark, "sales_lake"))
+    lake = Lake(spark, new_work_dir(spark, "sales_lake"), new=True)
     return landed_batch(lake, extract_fact(lake_source(spark, root), lake, day))
 
 
@@ -129,7 +129,7 @@ def sales_incremental_extract(spark: SparkSession, root: str,
                               watermark: _dt.datetime = DEFAULT_WATERMARK,
                               day: _dt.date = DEFAULT_LANDING_DAY) -> DataFrame:
     """Land the source rows newer than the stored mark ``watermark`` as a new batch."""
-    lake = Lake(spark, new_work_dir(spark, "sales_lake"))
+    lake = Lake(spark, new_work_dir(spark, "sales_lake"), new=True)
     lake.record_watermark(SOURCE, FACT_TABLE, 0, watermark)
     return landed_batch(lake, extract_incremental(lake_source(spark, root), lake, day))
 
@@ -147,7 +147,7 @@ def batch_high_water_marks(landed: DataFrame) -> DataFrame:
 
 def high_water_mark(spark: SparkSession, root: str) -> DataFrame:
     """Record the high-water mark after each landed sales batch in the control table."""
-    lake = Lake(spark, new_work_dir(spark, "sales_lake"))
+    lake = Lake(spark, new_work_dir(spark, "sales_lake"), new=True)
     lake.append_watermarks(batch_high_water_marks(read_table(spark, root, "sh_sales")))
     return (lake.watermarks().where(F.col("source") == SOURCE)
             .select("source", "table_name", "batch_id", "landed_on", "batch_max",

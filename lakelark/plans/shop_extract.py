@@ -130,6 +130,7 @@ def land_snapshots(df: DataFrame, lake: Lake, table: str) -> DataFrame:
     """Write each run day of ``df`` as that day's snapshot (a rerun replaces the day)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("snapshot_date").parquet(lake.path(table)))
+    lake.landed.add(table)
     return lake.snapshots(table).select(*df.columns)
 
 
@@ -138,7 +139,7 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _lake(spark: SparkSession) -> Lake:
-    return Lake(spark, new_work_dir(spark, "shop_lake"))
+    return Lake(spark, new_work_dir(spark, "shop_lake"), new=True)
 
 
 def shop_products_extract(spark: SparkSession, root: str) -> DataFrame:

@@ -33,9 +33,14 @@ WATERMARK_SCHEMA = T.StructType([
 class Lake:
     """A lake rooted at ``root``; every path it writes is below that folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
+        """``new`` marks a folder this run has just created, holding nothing yet."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.new = new
+        # Tables this object has written; a lake opened over an existing
+        # folder probes the folder for the others.
+        self.landed: set[str] = set()
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -56,9 +61,12 @@ class Lake:
            .observe(obs, F.count(F.lit(1)).alias("rows"))
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("snapshot_date").parquet(self.path(table)))
+        self.landed.add(table)
         return int(obs.get.get("rows", 0))
 
     def has_table(self, table: str) -> bool:
+        if self.new or table in self.landed:
+            return table in self.landed
         return self._exists(self.path(table))
 
     def snapshots(self, table: str) -> DataFrame:
@@ -67,7 +75,7 @@ class Lake:
 
     def latest_snapshot(self, table: str) -> DataFrame:
         """The newest snapshot by partition value; raises when there is none."""
-        if not self._exists(self.path(table)):
+        if not self.has_table(table):
             raise FileNotFoundError(f"no snapshot of {table} under {self.root}")
         df = self.snapshots(table)
         newest = df.select(F.max("snapshot_date")).scalar()
@@ -91,6 +99,7 @@ class Lake:
         (out.observe(obs, *metrics)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id").parquet(self.path(table)))
+        self.landed.add(table)
         return dict(obs.get)
 
     def batches(self, table: str) -> DataFrame:
@@ -105,17 +114,18 @@ class Lake:
             [(source, table, int(batch_id), landed_on, batch_max, last_extracted)],
             WATERMARK_SCHEMA)
         row.write.mode("append").parquet(self.path("_control/watermarks"))
+        self.landed.add("_control/watermarks")
 
     def append_watermarks(self, marks: DataFrame) -> None:
         """Append many high-water marks computed by a Spark job."""
         marks.select(*[F.col(f.name).cast(f.dataType) for f in WATERMARK_SCHEMA.fields]) \
             .write.mode("append").parquet(self.path("_control/watermarks"))
+        self.landed.add("_control/watermarks")
 
     def watermarks(self) -> DataFrame:
-        path = self.path("_control/watermarks")
-        if not self._exists(path):
+        if not self.has_table("_control/watermarks"):
             return self.spark.createDataFrame([], WATERMARK_SCHEMA)
-        return self.spark.read.schema(WATERMARK_SCHEMA).parquet(path)
+        return self.spark.read.schema(WATERMARK_SCHEMA).parquet(self.path("_control/watermarks"))
 
     def read_watermark(self, source: str, table: str):
         """The stored mark of (source, table) and its batch id, or (None, None)."""
