@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakelark.llm.storage import stored
 from lakelark.llm.text import mix, pieces, shingle_hashes, text_bytes, word_hashes
 from lakelark.operators.graph import connected_components
 from lakelark.session import checkpoint_root, new_work_dir
@@ -183,10 +184,10 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     spark = docs.sparkSession
     work = new_work_dir(spark, "near-duplicates")
     docs = docs.where(F.col("doc_id").isNotNull())
-    sketches = _stored(sketch_documents(docs), f"{work}/sketches")
+    sketches = stored(sketch_documents(docs), f"{work}/sketches")
     key = ["set_low", "set_high", "n_shingles"]
     full = sketches.where(F.col("n_shingles") > 0)
-    reps = _stored(full.groupBy(*key).agg(F.min("doc_id").alias("doc_id"),
+    reps = stored(full.groupBy(*key).agg(F.min("doc_id").alias("doc_id"),
                                           F.first("registers").alias("registers")), f"{work}/classes")
     bands = F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)),
@@ -194,9 +195,9 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     entries = reps.select("doc_id", bands.alias("bucket"))
     leaders = entries.groupBy("bucket").agg(
         F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
-    entries = _stored(entries.join(leaders, "bucket").select("bucket", "doc_id", "a", "last"),
+    entries = stored(entries.join(leaders, "bucket").select("bucket", "doc_id", "a", "last"),
                       f"{work}/buckets")
-    texts = _stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
+    texts = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
                     .join(entries.select("doc_id").distinct(), "doc_id"), f"{work}/texts")
 
     sketch = reps.select("doc_id", F.col("n_shingles").alias("n"), "registers")
@@ -207,13 +208,13 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
                 .join(sketch.toDF("b", "n_b", "registers_b"), "b")
                 .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
                 .mapInArrow(_plausible(percent / 100 - ESTIMATE_MARGIN), "a long, b long"))
-        near = _stored(near, f"{work}/{step}-candidates")
-        return _stored(verified(near, texts, percent), f"{work}/{step}-links")
+        near = stored(near, f"{work}/{step}-candidates")
+        return stored(verified(near, texts, percent), f"{work}/{step}-links")
 
     led = entries.select(F.explode(F.array("a", "last")).alias("a"), F.col("doc_id").alias("b"))
     links = links_among(led.where("a <> b").select(F.least("a", "b").alias("a"),
                                                    F.greatest("a", "b").alias("b")), "leader")
-    components = _stored(_components(reps, links), f"{work}/leader-components")
+    components = stored(_components(reps, links), f"{work}/leader-components")
 
     labelled = entries.join(components, "doc_id").select("bucket", "doc_id", "component_id")
     split = (labelled.groupBy("bucket").agg(F.min("component_id").alias("x"),
@@ -224,7 +225,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
                        .where("l.doc_id < r.doc_id and l.component_id <> r.component_id")
                        .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")), "rest")
     if not more.isEmpty():
-        components = _stored(_components(reps, links.unionByName(more)), f"{work}/components")
+        components = stored(_components(reps, links.unionByName(more)), f"{work}/components")
 
     classes = reps.join(components, "doc_id").select(*key, "component_id")
     ids = sketches.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "set_low", "set_high")).alias("s"))
@@ -233,12 +234,6 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    """Write a result once to shared storage and read it from there."""
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
     checkpoint_root(spark)

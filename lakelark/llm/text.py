@@ -42,6 +42,7 @@ def _byte_values() -> np.ndarray:
 
 
 _VALUE = _byte_values()
+_EXACT_VALUE = mix(np.arange(256, dtype=np.uint64) + np.uint64(1))
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -111,6 +112,13 @@ def word_hashes(column: pa.Array, word_byte: np.ndarray = _WORD_BYTE
     return mix(hashes), counts
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hashes of the stretches of ``data`` from each start to the next, case and all."""
+    terms = _EXACT_VALUE[data] * _power("up", BASE, len(data))
+    inverse = pow(BASE, -1, 2**64)
+    return mix(np.add.reduceat(terms, starts) * _power("down", inverse, len(data))[starts])
+
+
 def shingle_hashes(words: np.ndarray, counts: np.ndarray, size: int = 5
                    ) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``size`` words, and how many runs each row has.
