@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from lakelark.llm.storage import stored
 from lakelark.llm.text import mix, pieces, shingle_hashes, text_bytes, word_hashes
+from lakelark.llm.url_filter import BloomFilter
 from lakelark.operators.graph import connected_components
 from lakelark.session import checkpoint_root, new_work_dir
 from lakelark.sources.lake import read_table
@@ -42,6 +43,9 @@ RATE = 20.0
 #: threshold: about five standard deviations of the estimate.
 ESTIMATE_MARGIN = 0.16
 
+#: Bits of the filter that spares texts without candidates the shuffle (8 MB).
+FILTER_BITS = 2**26
+
 _MULTIPLIERS = mix(np.arange(1, REGISTERS + 1)) | np.uint64(1)
 _SKETCH = "doc_id long, n_shingles long, set_low long, set_high long, registers binary"
 
@@ -197,8 +201,12 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
         F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
     entries = stored(entries.join(leaders, "bucket").select("bucket", "doc_id", "a", "last"),
                       f"{work}/buckets")
-    texts = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
-                    .join(entries.select("doc_id").distinct(), "doc_id"), f"{work}/texts")
+    ids = stored(entries.select(F.col("doc_id").alias("key")).distinct(), f"{work}/candidate-ids")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
+    if n := ids.count():
+        likely = BloomFilter(ids, n, 1, f"{work}/filter", FILTER_BITS)
+        texts = texts.where(likely.holds(F.col("doc_id")))
+    texts = stored(texts.join(ids.withColumnRenamed("key", "doc_id"), "doc_id"), f"{work}/texts")
 
     sketch = reps.select("doc_id", F.col("n_shingles").alias("n"), "registers")
 

@@ -38,52 +38,57 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
             F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1))
 
 
-def _places(key: Column, level: int, bits: Column | int) -> list[Column]:
-    return [F.pmod(F.xxhash64(key, F.lit(level), F.lit(i)), F.lit(bits)) for i in range(PROBES)]
+class BloomFilter:
+    """Bloom filter of the column ``key`` of ``keys``, kept as one row of 64-bit words.
 
-
-class Cascade:
-    """Exact membership of ``listed`` keys among the keys of ``universe``.
-
-    Both have one column, ``key``.  Listed keys outside the universe are ignored.
+    It has ten bits for each of the ``n`` keys, but at most ``most_bits``; filters of
+    different ``level`` make different mistakes.
     """
 
-    def __init__(self, listed: DataFrame, universe: DataFrame, path: str):
-        self._spark, self._path = listed.sparkSession, path
-        self._levels: list[tuple[DataFrame, int]] = []
-        listed = stored(universe.join(listed, "key", "left_semi").distinct(), f"{path}/listed")
-        inside = listed
-        outside = universe.join(listed, "key", "left_anti")
-        while n := inside.count():
-            self._add(inside, n)
-            level = len(self._levels)
-            inside, outside = stored(
-                outside.where(self._held(F.col("key"), level)).distinct(), f"{self._path}/wrong-{level}"), inside
-
-    def _add(self, keys: DataFrame, n: int) -> None:
-        """Append a Bloom filter of ``keys`` as one row with its bits in 64-bit words."""
-        level, words = len(self._levels) + 1, -(-n * BITS_PER_KEY // 64)
-        bit = F.explode(F.array(*_places(F.col("key"), level, words * 64))).alias("bit")
+    def __init__(self, keys: DataFrame, n: int, level: int, path: str, most_bits: int = 2**33):
+        words = -(-min(n * BITS_PER_KEY, most_bits) // 64)
+        self._level, self._bits = level, words * 64
+        bit = F.explode(F.array(*self._places(F.col("key")))).alias("bit")
         set_bits = (keys.select(bit).groupBy(F.expr("bit div 64").alias("id"))
                     .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")))
-        row = (self._spark.range(words).join(set_bits, "id", "left")
+        row = (keys.sparkSession.range(words).join(set_bits, "id", "left")
                .agg(F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits"))))
                     .alias("w"))
                .select(F.transform("w", lambda w: w["bits"]).alias("words")))
-        self._levels.append((stored(row, f"{self._path}/level-{level}"), words * 64))
+        self._row = stored(row, path)
 
-    def _held(self, key: Column, level: int) -> Column:
-        filter_row, bits = self._levels[level - 1]
-        words = filter_row.scalar()
+    def _places(self, key: Column) -> list[Column]:
+        return [F.pmod(F.xxhash64(key, F.lit(self._level), F.lit(i)), F.lit(self._bits)) for i in range(PROBES)]
+
+    def holds(self, key: Column) -> Column:
+        """True for every key of the filter, and by mistake for a few others."""
+        words = self._row.scalar()
         tests = [F.getbit(F.get(words, (p / 64).cast("int")), (p % 64).cast("int")) == 1
-                 for p in _places(key, level, bits)]
+                 for p in self._places(key)]
         return reduce(lambda a, b: a & b, tests)
 
+
+class Cascade:
+    """Exact membership of ``listed`` keys among the keys of ``universe``.
+
+    Both have one column, ``key``.  Listed keys outside the universe are ignored.
+    """
+
+    def __init__(self, listed: DataFrame, universe: DataFrame, path: str):
+        self._levels: list[BloomFilter] = []
+        listed = stored(universe.join(listed, "key", "left_semi").distinct(), f"{path}/listed")
+        inside, outside = listed, universe.join(listed, "key", "left_anti")
+        while n := inside.count():
+            level = len(self._levels) + 1
+            self._levels.append(BloomFilter(inside, n, level, f"{path}/level-{level}"))
+            wrong = outside.where(self._levels[-1].holds(F.col("key"))).distinct()
+            inside, outside = stored(wrong, f"{path}/wrong-{level}"), inside
+
     def contains(self, key: Column) -> Column:
         """Whether a key of the universe is listed."""
         found = F.lit(False)
-        for level in range(len(self._levels), 0, -1):
-            found = self._held(key, level) & ~found
+        for level in reversed(self._levels):
+            found = level.holds(key) & ~found
         return found
 
 
