@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelark.llm.text import ALNUM_BYTE, pieces, shingle_hashes, text_bytes, word_hashes
+from lakelark.llm.text import ALNUM_BYTE, pieces, shingle_hashes, word_hashes
 from lakelark.llm.word_cache import runs
 from lakelark.sources.lake import read_table
 
@@ -145,9 +145,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
     or have no words match nothing.  A benchmark of any size is searched for, in as many
     passes over the documents as it takes.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
+    lowered = F.coalesce(F.lower("text"), F.lit("")).cast("binary")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), lowered.alias("text"))
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"),
-                             text_bytes().alias("text")).distinct()
+                             lowered.alias("text")).distinct()
     size = items.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("b")).first()
     passes = max(1, math.ceil(size.n / PASS_ITEMS), math.ceil(size.b / PASS_BYTES))
     of_pass = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))

@@ -70,13 +70,13 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         "record_id", "url", "captured_at", (F.col("status") == 304).alias("again"),
         header_map(F.col("headers")).alias("headers"), canonical_url(F.col("url")).alias("page"))
     partitions = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (rows.repartitionByRange(partitions, "page", "captured_at", "record_id")
+    # At one time, revisits come first, so that they see strictly earlier responses only.
+    (rows.repartitionByRange(partitions, "page", "captured_at", F.desc("again"), "record_id")
      .withColumn("slice", F.spark_partition_id()).write.parquet(path))
     rows = captures.sparkSession.read.parquet(path)
 
     response = F.when(~F.col("again") & F.col("page").isNotNull() & F.col("captured_at").isNotNull(),
                       F.struct("captured_at", "record_id", "headers"))
-    # At one time, revisits come first, so that they see strictly earlier responses only.
     in_slice = (Window.partitionBy("page", "slice").orderBy("captured_at", F.desc("again"), "record_id")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     slices = rows.groupBy("page", "slice").agg(
