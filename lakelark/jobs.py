@@ -45,7 +45,7 @@ def extract_shop(spark: SparkSession, lake: Lake, api_url: str) -> None:
         listing = read_listing(spark, api_url, endpoint, fetch_id=fetch_base + i)
         pages = listing if pages is None else pages.unionByName(listing)
     raw_path = lake.path("pages")
-    (pages.withColumn("page_id", F.col("fetch_id") * 100_000 + F.col("page_id"))
+    (pages.withColumn("page_id", F.col("fetch_id") * 100_000_000 + F.col("page_id"))
      .withColumn("snapshot_date", F.to_date("fetched_at"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(raw_path))

@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakelark.session import checkpointed
+
 DAMPING = 0.85
 # PageRank stops when no rank moves by more than this fraction in a round;
 # the error left is then below about six times that, far inside 1e-6.
@@ -40,8 +42,8 @@ def incidence(lines: DataFrame, group: str = "cart_id", node: str = "product_id"
 def connected_components(inc: DataFrame, group: str = "cart_id",
                          node: str = "product_id") -> DataFrame:
     """Per node: ``component_id`` (least node id reachable) and ``component_size``."""
-    inc = inc.checkpoint(eager=True)
-    labels = inc.groupBy(node).agg(F.col(node).alias("label")).checkpoint(eager=True)
+    inc = inc.transform(checkpointed)
+    labels = inc.groupBy(node).agg(F.col(node).alias("label")).transform(checkpointed)
     # Labels only ever decrease and stay within their component, so the loop
     # ends; each round either lowers some label or stops.
     while True:
@@ -52,7 +54,7 @@ def connected_components(inc: DataFrame, group: str = "cart_id",
         parent = hooked.select(F.col(node).alias("label"), F.col("label").alias("grand"))
         new = (hooked.join(parent, "label", "left")
                .select(node, F.least("label", F.coalesce("grand", "label")).alias("label"))
-               .checkpoint(eager=True))
+               .transform(checkpointed))
         changed = (new.join(labels.withColumnRenamed("label", "old"), node)
                    .where(F.col("label") < F.col("old")).limit(1).count())
         labels = new
@@ -70,13 +72,13 @@ def weighted_pagerank(inc: DataFrame, group: str = "cart_id", node: str = "produ
     Nodes without links (W = 0) spread their rank evenly over all nodes.
     Iterates until no rank changes by more than ``tolerance`` of itself.
     """
-    inc = inc.checkpoint(eager=True)
+    inc = inc.transform(checkpointed)
     sizes = inc.groupBy(group).agg(F.count(F.lit(1)).alias("size"))
     nodes = (inc.join(sizes, group).groupBy(node)
              .agg(F.count(F.lit(1)).alias("k"), F.sum(F.col("size") - 1).alias("w_out"))
-             .checkpoint(eager=True))
+             .transform(checkpointed))
     n = nodes.count()
-    ranks = nodes.select(node, "k", "w_out", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+    ranks = nodes.select(node, "k", "w_out", F.lit(1.0 / n).alias("rank")).transform(checkpointed)
     base = (1.0 - damping) / n
     dangling = ranks.where(F.col("w_out") == 0).select(
         F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
@@ -91,7 +93,7 @@ def weighted_pagerank(inc: DataFrame, group: str = "cart_id", node: str = "produ
                        (F.lit(base) + damping * (F.coalesce("sum_s", F.lit(0.0))
                                                  - F.col("k") * F.col("x") + dangling / n))
                        .alias("new_rank"))
-               .checkpoint(eager=True))
+               .transform(checkpointed))
         # One pass gives both the convergence measure and the next round's
         # rank held by nodes without links.
         delta, dangling = new.agg(

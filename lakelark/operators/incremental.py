@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakelark.functions.dates import ntz_literal
+from lakelark.functions.dates import ntz_literal, utc_instant
 
 from lakelark.operators.joins import bounded_broadcast
 
@@ -96,4 +96,5 @@ def dropped_rows(landed: DataFrame, batch_col: str = "batch_id",
             .withColumn("reason", F.when(t.isNull(), "null_time").otherwise("late"))
             .withColumn("days_late", F.when(
                 t.isNull(), F.lit(None)).otherwise(
-                F.timestamp_diff("DAY", t, F.col("target_max"))).cast("bigint")))
+                F.floor((F.unix_seconds(utc_instant(F.col("target_max")))
+                         - F.unix_seconds(utc_instant(t))) / 86_400)).cast("bigint")))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelark.operators.history import scd2_rows, scd2_step, snapshot_changes, upsert_snapshot
-from lakelark.session import new_work_dir
+from lakelark.session import checkpointed, new_work_dir
 from lakelark.sinks.warehouse import Warehouse
 from lakelark.sources.lake import read_table
 
@@ -39,7 +39,7 @@ def customer_history_scd2(spark: SparkSession, root: str) -> DataFrame:
         closed, current = scd2_step(current, snap, day, "cust_id")
         if closed is not None:
             wh.append("main", "customer_history_closed", scd2_rows(closed, "cust_id"))
-        current = current.checkpoint(eager=True)
+        current = current.transform(checkpointed)
     wh.replace("main", "customer_history_current", scd2_rows(current, "cust_id"))
     history = wh.table("main", "customer_history_current")
     if wh.exists("main", "customer_history_closed"):
@@ -54,7 +54,7 @@ def product_dimension_merge(spark: SparkSession, root: str) -> DataFrame:
     dim = None
     for day in days:
         snap = snapshots.where(F.col("snapshot_date") == day).drop("snapshot_date")
-        dim = upsert_snapshot(dim, snap, day, "prod_id").checkpoint(eager=True)
+        dim = upsert_snapshot(dim, snap, day, "prod_id").transform(checkpointed)
     newest = days[-1] if days else None
     out = dim.select("prod_id", "v.*", "first_seen", "last_seen",
                      F.size("seen").cast("bigint").alias("versions"),

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakelark.functions.money import exact_sum
+from lakelark.session import checkpointed
 from lakelark.sources.lake import read_table
 
 SEGMENTS = 4
@@ -56,7 +57,7 @@ def rfm_segments_of(features: DataFrame, k: int = SEGMENTS, seed: int = SEED) ->
         KMeans(k=k, seed=seed, maxIter=100, tol=1e-9, featuresCol="features",
                predictionCol="cluster"),
     ])
-    scored = pipeline.fit(x).transform(x).checkpoint(eager=True)
+    scored = pipeline.fit(x).transform(x).transform(checkpointed)
     # One row per cluster: ordering k clusters by spend needs a single small window.
     order = (scored.groupBy("cluster").agg(F.avg(monetary).alias("mean_spend"))
              .withColumn("segment", (F.row_number().over(

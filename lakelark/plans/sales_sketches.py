@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelark.operators.joins import bounded_broadcast
+from lakelark.session import checkpointed
 from lakelark.sources.lake import read_table
 
 # Relative standard deviation of the HyperLogLog++ distinct count: 1%, so a
@@ -37,7 +38,7 @@ def approx_distinct_customers_by_day(spark: SparkSession, root: str) -> DataFram
     daily = sales.groupBy("sale_date").agg(
         F.count(F.lit(1)).alias("sales_rows"),
         F.approx_count_distinct("cust_id", DISTINCT_RSD).alias("estimate"))
-    daily = daily.checkpoint(eager=True)
+    daily = daily.transform(checkpointed)
     small_days = daily.where(F.col("estimate") < EXACT_RECOUNT_BELOW).select("sale_date")
     exact = (sales.join(bounded_broadcast(small_days), "sale_date", "left_semi")
              .groupBy("sale_date").agg(F.countDistinct("cust_id").alias("exact")))

@@ -21,65 +21,32 @@ def latest_lines(spark: SparkSession, root: str) -> DataFrame:
     return latest_snapshot_rows(cart_lines_from_pages(parsed))
 
 
-# Carts with more distinct products than this are paired without listing all
-# of their pairs (see co_purchase_pairs).
-LARGE_CART_PRODUCTS = 2000
+#: Products of a cart that are paired with others in one go.
+BLOCK_PRODUCTS = 500
 
 
 def co_purchase_pairs(inc: DataFrame, min_support: int = DEFAULT_MIN_SUPPORT,
-                      large_cart: int = LARGE_CART_PRODUCTS) -> DataFrame:
+                      block: int = BLOCK_PRODUCTS) -> DataFrame:
     """Unordered product pairs held together by at least ``min_support`` carts.
 
     A product in fewer than ``min_support`` carts cannot be in such a pair, so
-    those products go first (the a-priori rule).  Carts of at most
-    ``large_cart`` products are paired up directly.  A larger cart never lists
-    all its pairs: its count is added to pairs some small cart already holds,
-    and pairs held only by large carts come from the intersections of two
-    large carts, where every pair listed reaches a support of two.  With
-    ``min_support`` of one, pairs held by a single large cart are all part of
-    the answer and are listed.
+    those products go first (the a-priori rule).  Each cart's products are dealt
+    into blocks of about ``block``, and every two blocks of a cart are joined
+    under a key of their own, so no task has to pair up a whole large cart.
     """
     frequent = (inc.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") >= min_support).select("product_id"))
     kept = inc.join(frequent, "product_id", "left_semi")
-    sizes = kept.groupBy("cart_id").agg(F.count(F.lit(1)).alias("size"))
-    # Read by every branch below: computed once, cut from the lineage.
-    tagged = kept.join(sizes, "cart_id").checkpoint(eager=True)
-    small = tagged.where(F.col("size") <= large_cart).select("cart_id", "product_id")
-    large = tagged.where(F.col("size") > large_cart).select("cart_id", "product_id")
-
-    def pairs_within(a_side: DataFrame, b_side: DataFrame, key: str) -> DataFrame:
-        a = a_side.select(key, F.col("product_id").alias("product_a"))
-        b = b_side.select(key, F.col("product_id").alias("product_b"))
-        return a.join(b, key).where(F.col("product_a") < F.col("product_b"))
-
-    small_counts = pairs_within(small, small, "cart_id").groupBy("product_a", "product_b") \
-        .agg(F.count(F.lit(1)).alias("small_carts"))
-    if large.isEmpty():
-        return small_counts.where(F.col("small_carts") >= min_support) \
-            .withColumnRenamed("small_carts", "carts")
-    if min_support <= 1:
-        from_large = pairs_within(large, large, "cart_id").select("product_a", "product_b")
-    else:
-        # Pairs inside the intersection of two different large carts.
-        g = large.select(F.col("cart_id").alias("g1"), "product_id")
-        h = large.select(F.col("cart_id").alias("g2"), "product_id")
-        shared = g.join(h, "product_id").where(F.col("g1") < F.col("g2")) \
-            .select(F.struct("g1", "g2").alias("cart_pair"), "product_id")
-        from_large = pairs_within(shared, shared, "cart_pair").select("product_a", "product_b")
-    candidates = (small_counts.select("product_a", "product_b")
-                  .unionByName(from_large).distinct())
-    # Large carts holding both products of a candidate pair.
-    la = large.select(F.col("cart_id").alias("g"), F.col("product_id").alias("product_a"))
-    lb = large.select(F.col("cart_id").alias("g"), F.col("product_id").alias("product_b"))
-    large_counts = (candidates.join(la, "product_a").join(lb, ["g", "product_b"], "left_semi")
-                    .groupBy("product_a", "product_b")
-                    .agg(F.count(F.lit(1)).alias("large_carts")))
-    return (candidates.join(small_counts, ["product_a", "product_b"], "left")
-            .join(large_counts, ["product_a", "product_b"], "left")
-            .select("product_a", "product_b",
-                    (F.coalesce("small_carts", F.lit(0)) + F.coalesce("large_carts", F.lit(0)))
-                    .cast("bigint").alias("carts"))
+    sizes = kept.groupBy("cart_id").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    dealt = (kept.join(sizes, "cart_id")
+             .withColumn("own", F.pmod(F.xxhash64("product_id"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    a = dealt.select("cart_id", F.col("own").alias("i"), F.col("other").alias("j"),
+                     F.col("product_id").alias("product_a"))
+    b = dealt.select("cart_id", F.col("other").alias("i"), F.col("own").alias("j"),
+                     F.col("product_id").alias("product_b"))
+    return (a.join(b, ["cart_id", "i", "j"]).where(F.col("product_a") < F.col("product_b"))
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("carts"))
             .where(F.col("carts") >= min_support))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -51,6 +51,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and cut from its lineage, kept under the checkpoint root."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/lakelark/{job}-{uuid.uuid4().hex[:12]}"

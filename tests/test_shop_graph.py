@@ -115,14 +115,14 @@ def _brute_pairs(carts, s):
 
 @pytest.mark.parametrize("support", [1, 2, 3])
 def test_pairs_with_large_carts_match_brute_force(spark, support):
-    # Made-up carts: three large ones (over the lowered size limit) that
+    # Made-up carts: three large ones (of several blocks) that
     # overlap each other and the small ones, plus small carts.
     carts = {1: list(range(0, 12)), 2: list(range(6, 20)), 3: list(range(10, 25)) + [40],
              4: [1, 2], 5: [1, 2, 30], 6: [30, 31], 7: [30, 31, 7], 8: [40, 41], 9: [11, 13],
              10: [2, 2, 15]}
     lines = spark.createDataFrame([(c, p) for c, ps in carts.items() for p in ps],
                                   "cart_id bigint, product_id bigint")
-    got = sorted(rows_of(sg.co_purchase_pairs(incidence(lines), support, large_cart=5)))
+    got = sorted(rows_of(sg.co_purchase_pairs(incidence(lines), support, block=5)))
     assert got == _brute_pairs(carts, support)
 
 
