@@ -10,8 +10,10 @@ Documents with equal sets form one class, and one representative stands for it.
 Representatives that agree in a whole band of registers are candidates.  Within
 a band's bucket each is first held against one leader; what is then linked
 already needs no further comparison, so a group of n copies takes about n
-comparisons rather than n squared.  Only representatives that still lie in
-different components are compared one by one.  Every candidate's similarity is
+comparisons rather than n squared.  For texts that then still lie apart, the
+owners of their rare shingles are listed.  Two texts either own a rare shingle
+together or share common ones only, and the number of those bounds the size of
+the sets a text could be alike enough to.  Only such pairs are compared one by one.  Every candidate's similarity is
 estimated from both sketches at once by likelihood, and what could reach the
 threshold is settled on the full shingle sets.
 """
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelark.llm.storage import stored
@@ -43,6 +45,11 @@ RATE = 20.0
 #: threshold: about five standard deviations of the estimate.
 ESTIMATE_MARGIN = 0.16
 
+#: Texts that hold a shingle for it to count as rare; its owners are then listed.
+RARE = 3
+#: Width of a size class, as a difference of natural logarithms.
+SIZE_STEP = 0.05
+
 #: Bits of the filter that spares texts without candidates the shuffle (8 MB).
 FILTER_BITS = 2**26
 
@@ -167,6 +174,90 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(_linked(percent), "a long, b long"))
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in pieces(batches):
+        shingles, counts = distinct_shingles(*shingle_hashes(*word_hashes(batch.column("text")),
+                                                             SHINGLE_WORDS))
+        owners = np.repeat(batch.column("doc_id").to_numpy(), counts)
+        yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(owners)],
+                                         ["shingle", "doc_id"])
+
+
+def shingle_owners(texts: DataFrame) -> DataFrame:
+    """Owners of each shingle that at most ``RARE`` of the rows of ``texts`` hold, and no more of it.
+
+    A count, the least, the greatest and the sum name up to three owners, so even a
+    shingle that most texts hold is summed up before the shuffle.
+    """
+    low, high = F.min("doc_id"), F.max("doc_id")
+    return (texts.mapInArrow(_shingle_rows, "shingle long, doc_id long").groupBy("shingle")
+            .agg(F.count(F.lit(1)).alias("n"), low.alias("low"), high.alias("high"),
+                 F.sum(F.col("doc_id").cast("decimal(38,0)")).alias("total"))
+            .where(F.col("n") <= RARE)
+            .select("n", "low", "high", (F.col("total") - F.col("low") - F.col("high")).cast("long").alias("mid"))
+            .select(F.array_distinct(F.when(F.col("n") < 3, F.array("low", "high"))
+                                     .otherwise(F.array("low", "mid", "high"))).alias("owners")))
+
+
+def partner_sizes(sizes: DataFrame, owners: DataFrame, percent: int) -> DataFrame:
+    """Add to ``sizes`` (doc_id, n) which sizes a set ``percent`` % alike can have.
+
+    Two sets of sizes n and m that share s shingles are alike enough only if
+    (100 + percent) * s >= percent * (n + m).  ``least`` is the smallest such m, and
+    ``most`` the greatest if all shingles with a second owner are shared;
+    ``most_common`` is the greatest if no shingle in ``owners`` is.  Texts that can
+    have no partner are left out.
+    """
+    held = (owners.select(F.explode("owners").alias("doc_id"), (F.size("owners") == 1).cast("int").alias("own"))
+            .groupBy("doc_id").agg(F.sum("own").alias("own"), F.count(F.lit(1)).alias("rare")))
+
+    def most(kind: str) -> Column:
+        shared = F.col("n") - F.coalesce(kind, F.lit(0))
+        return F.least(F.floor(shared * (100 + percent) / percent) - F.col("n"),
+                       F.floor(F.col("n") * 100 / percent))
+
+    return (sizes.join(held, "doc_id", "left")
+            .withColumns({"least": F.ceil(F.col("n") * percent / 100), "most": most("own"),
+                          "most_common": most("rare")})
+            .drop("own", "rare").where("least <= most"))
+
+
+def _size_class(size: str) -> Column:
+    return F.floor(F.log(F.col(size)) / SIZE_STEP)
+
+
+def pairs_within_reach(entries: DataFrame, sizes: DataFrame, owners: DataFrame) -> DataFrame:
+    """Pairs (a, b) of one bucket in different components that could be alike enough.
+
+    ``entries`` has bucket and doc_id; ``sizes`` is from :func:`partner_sizes` and has
+    component_id too.  Pairs that share a rare shingle come from its owners.  All others
+    share common shingles only: there the text with the narrower reach looks for the
+    other in the size classes that it can reach.
+    """
+    owned = owners.where(F.size("owners") > 1)
+    sharing = (owned.select(F.col("owners")[0].alias("a"), F.explode(F.slice("owners", 2, RARE)).alias("b"))
+               .unionByName(owned.where(F.size("owners") > 2)
+                            .select(F.col("owners")[1].alias("a"), F.col("owners")[2].alias("b"))).distinct())
+    fitting = (sharing.join(sizes.alias("l"), F.col("a") == F.col("l.doc_id"))
+               .join(sizes.alias("r"), F.col("b") == F.col("r.doc_id"))
+               .where("l.component_id <> r.component_id"
+                      " and r.n between l.least and l.most and l.n between r.least and r.most")
+               .select("a", "b"))
+    sharing = (fitting.join(entries.select(F.col("doc_id").alias("a"), "bucket"), "a")
+               .join(entries.select(F.col("doc_id").alias("b"), "bucket"), ["b", "bucket"]).select("a", "b"))
+
+    placed = entries.join(sizes.where("least <= most_common"), "doc_id")
+    seeking = placed.withColumn(
+        "class", F.explode(F.sequence(_size_class("least"), _size_class("most_common"))))
+    found = placed.withColumn("class", _size_class("n"))
+    common = (seeking.alias("l").join(found.alias("r"), ["bucket", "class"])
+              .where("l.component_id <> r.component_id"
+                     " and (l.most_common, l.doc_id) < (r.most_common, r.doc_id)"
+                     " and r.n between l.least and l.most_common and l.n between r.least and r.most_common")
+              .select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")))
+    return sharing.unionByName(common)
+
+
 def _components(reps: DataFrame, links: DataFrame) -> DataFrame:
     """Per representative the smallest id it is linked with, directly or not."""
     ends = links.select(F.xxhash64("a", "b").alias("link"), F.explode(F.array("a", "b")).alias("doc_id"))
@@ -192,14 +283,17 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     key = ["set_low", "set_high", "n_shingles"]
     full = sketches.where(F.col("n_shingles") > 0)
     reps = stored(full.groupBy(*key).agg(F.min("doc_id").alias("doc_id"),
+                                          F.count(F.lit(1)).alias("copies"),
                                           F.first("registers").alias("registers")), f"{work}/classes")
     bands = F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)),
         lambda i: F.xxhash64(i, F.substring("registers", i * BAND + 1, F.lit(BAND)))))
-    entries = reps.select("doc_id", bands.alias("bucket"))
-    leaders = entries.groupBy("bucket").agg(
-        F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
-    entries = stored(entries.join(leaders, "bucket").select("bucket", "doc_id", "a", "last"),
+    entries = reps.select("doc_id", "copies", bands.alias("bucket"))
+    leaders = (entries.groupBy("bucket")
+               .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+                    F.max(F.struct("copies", "doc_id"))["doc_id"].alias("most_copied"))
+               .where("first < last"))
+    entries = stored(entries.join(leaders, "bucket").select("bucket", "doc_id", "most_copied", "first"),
                       f"{work}/buckets")
     ids = stored(entries.select(F.col("doc_id").alias("key")).distinct(), f"{work}/candidate-ids")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
@@ -219,7 +313,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
         near = stored(near, f"{work}/{step}-candidates")
         return stored(verified(near, texts, percent), f"{work}/{step}-links")
 
-    led = entries.select(F.explode(F.array("a", "last")).alias("a"), F.col("doc_id").alias("b"))
+    led = entries.select(F.explode(F.array("most_copied", "first")).alias("a"), F.col("doc_id").alias("b"))
     links = links_among(led.where("a <> b").select(F.least("a", "b").alias("a"),
                                                    F.greatest("a", "b").alias("b")), "leader")
     components = stored(_components(reps, links), f"{work}/leader-components")
@@ -228,10 +322,12 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     split = (labelled.groupBy("bucket").agg(F.min("component_id").alias("x"),
                                             F.max("component_id").alias("y"))
              .where("x < y").select("bucket"))
-    apart = labelled.join(split, "bucket")
-    more = links_among(apart.alias("l").join(apart.alias("r"), "bucket")
-                       .where("l.doc_id < r.doc_id and l.component_id <> r.component_id")
-                       .select(F.col("l.doc_id").alias("a"), F.col("r.doc_id").alias("b")), "rest")
+    apart = stored(labelled.join(split, "bucket"), f"{work}/apart")
+    members = apart.select("doc_id", "component_id").distinct()
+    owners = stored(shingle_owners(texts.join(members, "doc_id").select("doc_id", "text")), f"{work}/owners")
+    sizes = members.join(reps.select("doc_id", F.col("n_shingles").alias("n")), "doc_id")
+    sizes = stored(partner_sizes(sizes, owners, percent), f"{work}/partner-sizes")
+    more = links_among(pairs_within_reach(apart.select("bucket", "doc_id"), sizes, owners), "rest")
     if not more.isEmpty():
         components = stored(_components(reps, links.unionByName(more)), f"{work}/components")
 

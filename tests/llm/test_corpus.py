@@ -83,6 +83,31 @@ def test_near_duplicates_match_brute_force(docs, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_edited_copies_of_one_text_match_brute_force(spark):
+    """Copies of one text with few or many words changed fill the same buckets."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(150):
+        words = list(base)
+        for _ in range(rng.choice([1, 2, 3, 4])):
+            words[rng.randrange(120)] = f"x{rng.randrange(3)}"
+        texts.append(words)
+    sets = [{tuple(w[i:i + 5]) for i in range(116)} for w in texts]
+    smallest = list(range(len(sets)))
+    for _ in sets:
+        before = list(smallest)
+        for i, a in enumerate(sets):
+            for j in range(i):
+                if 100 * len(a & sets[j]) >= 85 * len(a | sets[j]):
+                    smallest[i] = smallest[j] = min(smallest[i], smallest[j])
+        if smallest == before:
+            break
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(table).collect()}
+    assert found == dict(enumerate(smallest)) and len(set(smallest)) > 1
+
+
 def test_quality_rules(docs, none):
     out = {r.doc_id: r for r in quality_rules.judge_texts(docs).collect()}
     assert out[0].n_words == 0 and out[0].base_failed and not out[0].kept
