@@ -51,6 +51,7 @@ def extract_shop(spark: SparkSession, lake: Lake, api_url: str) -> None:
      .partitionBy("snapshot_date").parquet(raw_path))
     parsed = parse_pages(lake.snapshots("pages"))
     shop_extract.land_quarantine(parsed, lake)
+    shop_extract.land_line_quarantine(parsed, lake)
     shop_extract.land_snapshots(shop_extract.products_from_pages(parsed), lake, "products")
     shop_extract.land_snapshots(shop_extract.users_from_pages(parsed), lake, "users")
     shop_extract.land_snapshots(shop_extract.cart_lines_from_pages(parsed), lake, "orders")

@@ -17,7 +17,7 @@ from lakelark.session import new_work_dir
 from lakelark.sinks.lake import Lake
 from lakelark.sources.lake import read_table
 from lakelark.sources.shop_pages import (CART_FIELDS, ENDPOINT_FIELDS, LINE_FIELDS,
-                                         LISTING_PAGE_SIZE, PRODUCT_FIELDS, USER_FIELDS,
+                                         LISTING_PAGE_SIZE, NUMBER, PRODUCT_FIELDS, USER_FIELDS,
                                          field_value, latest_copy, parse_pages, records,
                                          rejection_reason, validated_records)
 
@@ -63,6 +63,14 @@ def cart_lines_from_carts(carts: DataFrame, base: _dt.date = ORDER_BASE_DATE) ->
                     F.col("run_day").alias("snapshot_date")))
 
 
+def rejected_lines_from_carts(carts: DataFrame) -> DataFrame:
+    """Lines of validated carts that are left out, as JSON, with the reason."""
+    return (carts.select(F.col("run_day").alias("snapshot_date"), "cart_id", F.explode("lines").alias("line"))
+            .withColumn("reason", rejection_reason(F.col("line"), LINE_FIELDS))
+            .where(F.col("reason").isNotNull())
+            .withColumn("line", F.to_json("line")))
+
+
 def carts_from_pages(parsed: DataFrame) -> DataFrame:
     """Valid carts, one per run day and cart id, with their raw line array."""
     v = validated_records(parsed, "carts", CART_FIELDS).where(F.col("reason").isNull())
@@ -163,9 +171,17 @@ def shop_carts_extract(spark: SparkSession, root: str) -> DataFrame:
     parsed = _parsed(spark, root)
     lake = _lake(spark)
     land_quarantine(parsed, lake)
+    land_line_quarantine(parsed, lake)
     return land_snapshots(cart_lines_from_pages(parsed), lake, "orders")
 
 
+def land_line_quarantine(parsed: DataFrame, lake: Lake) -> DataFrame:
+    """Set rejected lines of valid carts aside in a table of their own."""
+    path = lake.path("_line_quarantine")
+    rejected_lines_from_carts(carts_from_pages(parsed)).write.mode("overwrite").parquet(path)
+    return lake.spark.read.parquet(path)
+
+
 def land_quarantine(parsed: DataFrame, lake: Lake) -> DataFrame:
     quarantine_from_pages(parsed).write.mode("overwrite").parquet(lake.path("_quarantine"))
     return lake.spark.read.parquet(lake.path("_quarantine"))
@@ -200,15 +216,26 @@ def duckdb_rejection_reason(fields, rec: str = "rec") -> str:
     for f in fields:
         t = f"json_type({rec}, '{_duck_path(f.path)}')"
         arms.append(f"WHEN {t} IS NULL OR {t} = 'NULL' THEN 'missing_or_null:{f.path}'")
-        arms.append(f"WHEN NOT ({t} {_DUCK_KIND[f.kind]}) THEN 'wrong_type:{f.path}'")
+        valid = f"{t} {_DUCK_KIND[f.kind]}" if f.kind in _DUCK_KIND else f"{_duck_expr(f, rec)} IS NOT NULL"
+        arms.append(f"WHEN NOT ({valid}) THEN 'wrong_type:{f.path}'")
     return "CASE " + " ".join(arms) + " END"
 
 
-def _duck_value(f, rec: str = "rec") -> str:
+def _duck_expr(f, rec: str = "rec") -> str:
+    text = f"json_extract_string({rec}, '{_duck_path(f.path)}')"
     if f.spark_type == "string":
-        return f"json_extract_string({rec}, '{_duck_path(f.path)}') AS {f.column}"
+        return text
+    if f.kind in ("whole", "numeric"):
+        number = f"CASE WHEN regexp_matches({text}, '{NUMBER}') THEN TRY_CAST({text} AS DOUBLE) END"
+        return number if f.kind == "numeric" else (
+            f"CASE WHEN ({number}) = floor({number}) "
+            f"THEN TRY_CAST(TRY_CAST({text} AS DECIMAL(38,9)) AS BIGINT) END")
     sql_type = "BIGINT" if f.spark_type == "bigint" else "DOUBLE"
-    return f"CAST(json_extract({rec}, '{_duck_path(f.path)}') AS {sql_type}) AS {f.column}"
+    return f"CAST(json_extract({rec}, '{_duck_path(f.path)}') AS {sql_type})"
+
+
+def _duck_value(f, rec: str = "rec") -> str:
+    return f"{_duck_expr(f, rec)} AS {f.column}"
 
 
 def _duck_records(endpoint: str) -> str:
@@ -224,7 +251,7 @@ def duckdb_latest_records(endpoint: str, fields, key: str, extra: str = "") -> s
     return f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT run_day AS snapshot_date, {values}{extra},
-         row_number() OVER (PARTITION BY run_day, CAST(json_extract(rec, '$.id') AS BIGINT)
+         row_number() OVER (PARTITION BY run_day, {_duck_expr(fields[0])}
                             ORDER BY page_id DESC, pos DESC) AS rn
   FROM ({_duck_records(endpoint)}) WHERE {duckdb_rejection_reason(fields)} IS NULL) WHERE rn = 1"""
 

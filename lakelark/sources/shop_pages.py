@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+#: A number as JSON or a string spells it.
+NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 @dataclass(frozen=True)
@@ -22,7 +24,9 @@ class Field:
     """A required JSON field, its expected JSON type and its output column."""
 
     path: str          # JSON path below the record, e.g. "address.city"
-    kind: str          # "integer", "number", "string" or "object"
+    # "integer", "number", "string", "object" or "array"; "numeric" also takes strings that
+    # spell a number, and "whole" such values without a fraction (2.0 counts as 2).
+    kind: str
     column: str | None = None
     spark_type: str | None = None
 
@@ -48,16 +52,16 @@ USER_FIELDS = [
     Field("address.country", "string", "country", "string"),
 ]
 CART_FIELDS = [
-    Field("id", "integer", "cart_id", "bigint"),
-    Field("userId", "integer", "user_id", "bigint"),
+    Field("id", "whole", "cart_id", "bigint"),
+    Field("userId", "whole", "user_id", "bigint"),
     Field("products", "array"),
 ]
 LINE_FIELDS = [
-    Field("id", "integer", "product_id", "bigint"),
-    Field("quantity", "integer", "quantity", "bigint"),
-    Field("price", "number", "price", "double"),
-    Field("total", "number", "total", "double"),
-    Field("discountedTotal", "number", "discounted_total", "double"),
+    Field("id", "whole", "product_id", "bigint"),
+    Field("quantity", "whole", "quantity", "bigint"),
+    Field("price", "numeric", "price", "double"),
+    Field("total", "numeric", "total", "double"),
+    Field("discountedTotal", "numeric", "discounted_total", "double"),
 ]
 ENDPOINT_FIELDS = {"products": PRODUCT_FIELDS, "users": USER_FIELDS, "carts": CART_FIELDS}
 LISTING_PAGE_SIZE = 100
@@ -92,9 +96,23 @@ def json_type(record: Column, path: str, kind: str | None = None) -> Column:
                 .when(F.is_variant_null(value), F.lit("VOID"))
                 .when(F.try_variant_get(value, "$", target).isNotNull(), F.lit(kind.upper()))
                 .otherwise(F.lit("OTHER")))
+    if kind in ("whole", "numeric"):
+        return (F.when(value.isNull(), F.lit(None).cast("string"))
+                .when(F.is_variant_null(value), F.lit("VOID"))
+                .when(_spelled_value(value, kind).isNotNull(), F.lit(kind.upper()))
+                .otherwise(F.lit("OTHER")))
     return F.schema_of_variant(value)
 
 
+def _spelled_value(value: Column, kind: str) -> Column:
+    """A number, or a string that spells one, as a double or (``whole``) a bigint; else NULL."""
+    text = F.try_variant_get(value, "$", "string")
+    number = F.when(text.rlike(NUMBER), text.try_cast("double"))
+    if kind == "numeric":
+        return number
+    return F.when(number == F.floor(number), text.try_cast("decimal(38,9)").try_cast("bigint"))
+
+
 def _type_ok(t: Column, kind: str) -> Column:
     if kind == "integer":
         return t.isin(*INTEGER_TYPES)
@@ -106,6 +124,8 @@ def _type_ok(t: Column, kind: str) -> Column:
         return t.startswith("OBJECT")
     if kind == "array":
         return t.startswith("ARRAY")
+    if kind in ("whole", "numeric"):
+        return t == kind.upper()
     raise ValueError(kind)
 
 
@@ -124,6 +144,8 @@ def rejection_reason(record: Column, fields: list[Field]) -> Column:
 
 
 def field_value(record: Column, f: Field) -> Column:
+    if f.kind in ("whole", "numeric"):
+        return _spelled_value(F.try_variant_get(record, _json_path(f.path), "variant"), f.kind)
     return F.try_variant_get(record, _json_path(f.path), f.spark_type)
 
 
@@ -156,7 +178,7 @@ def validated_records(parsed: DataFrame, endpoint: str, fields: list[Field],
             .select("page_id", "fetch_id", "run_day", *carry,
                     F.posexplode(typed).alias("pos", "item"))
             .select("page_id", "fetch_id", "run_day", *carry, "pos", "item.*"))
-    id_type = F.col(names[0]) if fields[0].path == "id" else json_type(F.col("rec"), "id")
+    id_type = F.col(names[0]) if (fields[0].path, fields[0].kind) == ("id", "integer") else json_type(F.col("rec"), "id")
     rid = F.when(id_type.isin(*INTEGER_TYPES), F.try_variant_get(F.col("rec"), "$.id", "bigint"))
     return (recs.withColumn("reason", _reason_from_types([F.col(n) for n in names], fields))
             .withColumn("record_id", rid).drop(*names))

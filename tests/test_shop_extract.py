@@ -87,3 +87,21 @@ def test_cart_lines(spark):
                     (62, 3, dt.date(2024, 3, 2))]
     audit = se.page_audit(parsed).collect()
     assert [(a.pages_seen, a.records, a.listed_total) for a in audit] == [(1, 3, 3), (1, 1, 3)]
+
+
+def test_cart_figures_may_be_spelled_as_strings(spark, tmp_path):
+    # Made-up lines: whole doubles and number strings count, fractions, words and nulls do not.
+    line = {"id": 3, "price": 10, "quantity": 3, "total": 30, "discountedTotal": 15}
+    lines = [{**line, "quantity": 2.0}, {**line, "price": "10.5"}, {**line, "quantity": "4"},
+             {**line, "quantity": 2.5}, {**line, "price": "ten"}, {**line, "total": None},
+             {**line, "price": True}]
+    carts = [{"id": "60", "userId": 2.0, "products": lines}, {"id": 61, "userId": "x", "products": [line]}]
+    parsed = parse_pages(spark.createDataFrame([_page(1, "carts", carts)], PAGE_DDL))
+    rows = se.cart_lines_from_pages(parsed).collect()
+    assert sorted((r.cart_id, r.user_id, r.quantity, r.price) for r in rows) == [
+        (60, 2, 2, 10.0), (60, 2, 3, 10.5), (60, 2, 4, 10.0)]
+    rejected = se.land_line_quarantine(parsed, se.Lake(spark, str(tmp_path), new=True)).collect()
+    assert sorted(r.reason for r in rejected) == [
+        "missing_or_null:total", "wrong_type:price", "wrong_type:price", "wrong_type:quantity"]
+    assert [(r.record_id, r.reason) for r in se.quarantine_from_pages(parsed).collect()] == [
+        (61, "wrong_type:userId")]
