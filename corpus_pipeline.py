@@ -21,6 +21,11 @@ from lakelark.llm.storage import stored
 from lakelark.session import new_work_dir
 from lakelark.sources.lake import read_table
 
+#: Documents at least this alike count as copies in training data, and the registers
+#: in a band that find them.
+COPY_PERCENT = 80
+COPY_BAND = 5
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
@@ -38,7 +43,7 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one row of each doc_id."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    return _without(docs, near_duplicates(docs, COPY_PERCENT, COPY_BAND).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

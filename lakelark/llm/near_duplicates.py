@@ -20,6 +20,7 @@ threshold is settled on the full shingle sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,9 +42,9 @@ REGISTERS = 126
 BAND = 6
 SCALE = 1.2
 RATE = 20.0
-#: A pair is checked in full unless its estimated similarity is this far below the
-#: threshold: about five standard deviations of the estimate.
-ESTIMATE_MARGIN = 0.16
+#: A pair is checked in full unless its estimated similarity is this many standard
+#: deviations of the estimate below the threshold.
+ESTIMATE_DEVIATIONS = 5
 
 #: Texts that hold a shingle for it to count as rare; its owners are then listed.
 RARE = 3
@@ -120,6 +121,12 @@ def estimate_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray,
     return grid[0][np.argmax(likelihood, axis=1)]
 
 
+def least_estimate(percent: int) -> float:
+    """Estimated similarity, in whole hundredths, from which a pair is checked in full."""
+    deviation = math.sqrt(percent * (100 - percent) / REGISTERS)
+    return math.floor(percent - ESTIMATE_DEVIATIONS * deviation) / 100
+
+
 def _plausible(least: float):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -266,7 +273,7 @@ def _components(reps: DataFrame, links: DataFrame) -> DataFrame:
             .select("doc_id", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, band: int = BAND) -> DataFrame:
     """Group documents whose shingle sets are at least ``percent`` % alike.
 
     ``docs`` needs doc_id and text; other columns are ignored.  Returns one row
@@ -275,6 +282,10 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     no shingles and links with nothing; rows that repeat a doc_id count once, as
     the row with the greatest set; a null doc_id is left out.  An empty table
     gives an empty result.
+
+    ``band`` registers make a band.  A lower ``percent`` needs shorter bands: two sets
+    just at the threshold share no band about once in 65,000 pairs with 6 registers at
+    85 % and with 5 at 80 %, but once in 1,500 with 6 at 80 %.
     """
     spark = docs.sparkSession
     work = new_work_dir(spark, "near-duplicates")
@@ -286,8 +297,8 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
                                           F.count(F.lit(1)).alias("copies"),
                                           F.first("registers").alias("registers")), f"{work}/classes")
     bands = F.explode(F.transform(
-        F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)),
-        lambda i: F.xxhash64(i, F.substring("registers", i * BAND + 1, F.lit(BAND)))))
+        F.sequence(F.lit(0), F.lit(REGISTERS // band - 1)),
+        lambda i: F.xxhash64(i, F.substring("registers", i * band + 1, F.lit(band)))))
     entries = reps.select("doc_id", "copies", bands.alias("bucket"))
     leaders = (entries.groupBy("bucket")
                .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
@@ -309,7 +320,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
                 .join(sketch.toDF("a", "n_a", "registers_a"), "a")
                 .join(sketch.toDF("b", "n_b", "registers_b"), "b")
                 .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-                .mapInArrow(_plausible(percent / 100 - ESTIMATE_MARGIN), "a long, b long"))
+                .mapInArrow(_plausible(least_estimate(percent)), "a long, b long"))
         near = stored(near, f"{work}/{step}-candidates")
         return stored(verified(near, texts, percent), f"{work}/{step}-links")
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lakelark.llm import (contamination, language_id, language_model, near_duplicates, packing,
                           piece_counts, quality_rules, revisits, token_files, url_filter)
 
@@ -108,6 +109,17 @@ def test_edited_copies_of_one_text_match_brute_force(spark):
     assert found == dict(enumerate(smallest)) and len(set(smallest)) > 1
 
 
+def test_pipeline_drops_copies_from_80_percent(spark):
+    """Copies with two changed words are 84.6, 80.0 and 79.2 % alike, by the text's length."""
+    rows = []
+    for n in (124, 94, 90):
+        words = [f"w{n}x{i}" for i in range(n)]
+        rows += [(n, " ".join(words)), (1000 + n, " ".join([*words[:20], "new", *words[21:60], "new", *words[61:]]))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, table, "")
+    assert sorted(r.doc_id for r in left.collect()) == [90, 94, 124, 1090]
+
+
 def test_quality_rules(docs, none):
     out = {r.doc_id: r for r in quality_rules.judge_texts(docs).collect()}
     assert out[0].n_words == 0 and out[0].base_failed and not out[0].kept
