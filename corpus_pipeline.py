@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakelark.llm.contamination import find_benchmark_items
 from lakelark.llm.language_id import identify_languages
-from lakelark.llm.near_duplicates import near_duplicates
+from lakelark.llm.near_duplicates import near_duplicates, one_row_per_id
 from lakelark.llm.packing import TOKENIZER, pack_documents
 from lakelark.llm.quality_rules import judge_texts
 from lakelark.llm.storage import stored
@@ -43,6 +43,7 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one row of each doc_id."""
+    docs = one_row_per_id(docs)
     return _without(docs, near_duplicates(docs, COPY_PERCENT, COPY_BAND).where("not kept"))
 
 

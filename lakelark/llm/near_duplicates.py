@@ -349,6 +349,26 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, band: in
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Keep of the rows that repeat a doc_id the one with the greatest shingle set.
+
+    Rows without a doc_id all stay.  Only repeated ids are sketched and compared.
+    """
+    work = new_work_dir(docs.sparkSession, "repeated-ids")
+    repeated = stored(docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+                      .where("n > 1").select("doc_id"), f"{work}/ids")
+    if repeated.isEmpty():
+        return docs
+    rows = stored(docs.join(repeated, "doc_id").select(F.monotonically_increasing_id().alias("row"),
+                                                       F.struct(*docs.columns).alias("doc")), f"{work}/rows")
+    sets = sketch_documents(rows.select(F.col("row").alias("doc_id"), "doc.text")).withColumnRenamed("doc_id", "row")
+    order = F.struct("n_shingles", "set_low", "set_high", "content", "row")
+    greatest = (sets.join(rows.select("row", "doc.doc_id", F.xxhash64("doc").alias("content")), "row")
+                .groupBy("doc_id").agg(F.max(order)["row"].alias("row")).select("row"))
+    chosen = stored(rows.join(greatest, "row").select("doc.*"), f"{work}/chosen")
+    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(chosen)
+
+
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
     checkpoint_root(spark)

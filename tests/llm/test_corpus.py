@@ -120,6 +120,16 @@ def test_pipeline_drops_copies_from_80_percent(spark):
     assert sorted(r.doc_id for r in left.collect()) == [90, 94, 124, 1090]
 
 
+def test_pipeline_keeps_one_row_of_each_id(spark):
+    """Of a repeated id the row with most shingles stays, and only that row can have copies."""
+    text = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(1, text("a", 50)), (1, text("a", 50)), (2, text("b", 40)), (2, text("c", 60)), (2, None),
+            (3, text("b", 40)), (4, text("d", 30)), (None, text("e", 30)), (None, text("e", 30))]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = corpus_pipeline.drop_near_duplicates(spark, table, "").collect()
+    assert collections.Counter(map(tuple, left)) == collections.Counter([rows[0], rows[3], *rows[5:]])
+
+
 def test_quality_rules(docs, none):
     out = {r.doc_id: r for r in quality_rules.judge_texts(docs).collect()}
     assert out[0].n_words == 0 and out[0].base_failed and not out[0].kept
