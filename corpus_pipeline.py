@@ -32,8 +32,8 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents whose language can be told; those without any letter go."""
-    return _without(docs, identify_languages(docs, F.lit(False)).where("lang_pred = 'und'"))
+    """Keep documents in a language that the labelled ones teach; noise and texts without letters go."""
+    return _without(docs, identify_languages(docs, F.lit(False), known_only=True).where("lang_pred = 'und'"))
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ All texts of a batch are parsed side by side, one byte of each per step.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -124,15 +125,31 @@ def count_phrases(column: pa.Array, samples: tuple[bytes, ...]) -> np.ndarray:
     return total
 
 
-def _predict(languages: list[str], samples: tuple[bytes, ...]):
+def shuffled_phrases(samples: tuple[bytes, ...]) -> np.ndarray:
+    """Phrases per byte that each sample's own characters take by it in random order."""
+    mixed = []
+    for sample in samples:
+        characters = list(sample.decode(errors="ignore"))
+        random.Random(0).shuffle(characters)
+        mixed.append("".join(characters).encode())
+    phrases = count_phrases(pa.array(mixed, pa.binary()), samples).diagonal()
+    return phrases / np.array([max(len(m), 1) for m in mixed])
+
+
+def _predict(languages: list[str], samples: tuple[bytes, ...], most: np.ndarray | None):
     bits = np.log2([max(len(s), 2) for s in samples])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             lettered = batch.column("lettered").to_numpy(zero_copy_only=False)
             if languages:
-                entropy = count_phrases(batch.column("text"), samples) * bits
+                phrases = count_phrases(batch.column("text"), samples)
+                entropy = phrases * bits
                 best = entropy.argmin(1)
+                if most is not None:
+                    # The last phrase is cut off by the text's end and does not count.
+                    sizes = np.diff(flat_bytes(batch.column("text"))[1])
+                    lettered = lettered & (phrases[np.arange(len(best)), best] - 1 <= most[best] * sizes)
                 least = entropy.min(1)
                 entropy[np.arange(len(best)), best] = np.inf
                 second = entropy.min(1)
@@ -166,7 +183,7 @@ def language_samples(labelled: DataFrame) -> dict[str, bytes]:
     return {lang: b" ".join(texts[:SAMPLE_TEXTS]) for lang, texts in samples.items()}
 
 
-def identify_languages(docs: DataFrame, held_out: Column) -> DataFrame:
+def identify_languages(docs: DataFrame, held_out: Column, known_only: bool = False) -> DataFrame:
     """Predict the language of every text of ``docs`` (doc_id, text, lang).
 
     Learns from rows that are not held out and have a ``lang``.  Returns per row:
@@ -175,14 +192,19 @@ def identify_languages(docs: DataFrame, held_out: Column) -> DataFrame:
     letter are ``und`` with score 0, and so is every text if there is nothing to
     learn from.  Ties go to the first language in alphabetical order; a null
     ``held_out`` counts as training; repeated rows are answered once each.
+
+    With ``known_only``, a text is ``und`` too if it takes more phrases per byte than
+    the winner's own characters in random order: it is noise or in no learnt language.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang",
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
     samples = language_samples(rows.where(~F.col("held_out")))
     languages = sorted(samples)
+    texts = tuple(samples[x] for x in languages)
+    most = shuffled_phrases(texts) if known_only and languages else None
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return (rows.select("doc_id", "held_out", lettered.alias("lettered"), text_bytes().alias("text"))
-            .mapInArrow(_predict(languages, tuple(samples[x] for x in languages)), _RESULT))
+            .mapInArrow(_predict(languages, texts, most), _RESULT))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

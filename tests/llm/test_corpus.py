@@ -71,6 +71,20 @@ def test_language_identification_on_held_out_texts(spark):
     assert out[99].lang_pred == out[98].lang_pred == "und" and all(0 <= r.score <= 1 for r in out.values())
 
 
+def test_pipeline_drops_noise_and_unlearnt_languages(spark):
+    # Invented languages of 60 words each; the third has no labelled text, and two texts are letter noise.
+    rng = random.Random(5)
+    word = lambda letters: "".join(rng.choice(letters) for _ in range(rng.randint(3, 8)))
+    languages = [[word(letters) for _ in range(60)] for letters in ("aeklmnst", "oubrstzi", "aeioykprvw")]
+    text = lambda words, n=50: " ".join(rng.choice(words) for _ in range(n))
+    rows = [(i, text(languages[i % 2]), "ab"[i % 2]) for i in range(80)]
+    rows += [(100, text(languages[0]), None), (101, text(languages[1], 1), None), (102, text(languages[2]), None),
+             *((i, " ".join(word("abcdefghijklmnopqrstuvwxyz") for _ in range(50)), None) for i in (103, 104))]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    left = corpus_pipeline.drop_unknown_languages(spark, table, "")
+    assert sorted(r.doc_id for r in left.collect()) == [*range(80), 100, 101]
+
+
 def test_near_duplicates_match_brute_force(docs, none):
     sets = {}
     for i, text, *_ in made_up_rows():
