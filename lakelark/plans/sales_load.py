@@ -148,6 +148,14 @@ def late_rows_report(spark: SparkSession, root: str) -> DataFrame:
         *FACT_COLUMNS, "target_max", "reason", "days_late")
 
 
+def late_rows_replay(spark: SparkSession, root: str) -> DataFrame:
+    """The fact after all batches are loaded and the late rows that the load dropped are put back."""
+    wh, landed = _warehouse(spark), read_table(spark, root, "sh_sales")
+    load_fact(landed, wh)
+    sales_fact(wh).replay_late(landed)
+    return loaded_fact(wh)
+
+
 def fact_has_rows(spark: SparkSession, root: str) -> DataFrame:
     """Per batch: whether the fact holds rows just before it, hence bootstrap or append."""
     return batch_marks(read_table(spark, root, "sh_sales")).select("batch_id", "has_rows", "mode")
@@ -191,6 +199,10 @@ SELECT 'main' AS schema_name, table_name, row_count FROM ({SALES_DIMENSION_LOAD_
 UNION ALL SELECT 'fct_sales', (SELECT count(*) FROM sh_sales s JOIN batch_marks m USING (batch_id)
   WHERE m.mode = 'bootstrap' OR s.time_id > m.target_max))"""
 
+LATE_ROWS_REPLAY_SQL = """
+SELECT prod_id, cust_id, time_id, channel_id, promo_id, quantity_sold, amount_sold, batch_id FROM sh_sales
+WHERE time_id IS NOT NULL OR batch_id = (SELECT min(batch_id) FROM sh_sales)"""
+
 PENDING_ROW_COUNT_SQL = f"""
 WITH {BATCH_MARKS_CTE}
 SELECT s.batch_id, m.target_max,

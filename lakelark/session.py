@@ -60,3 +60,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/lakelark/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def has_files(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` is a folder with finished files or partitions, on any storage that Spark reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.exists(folder) and any(f.getPath().getName()[0] not in "._" for f in files.listStatus(folder))

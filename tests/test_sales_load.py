@@ -19,6 +19,7 @@ CASES = [
     (ld.pending_row_count, ld.PENDING_ROW_COUNT_SQL),
     (ld.late_rows_report, ld.LATE_ROWS_REPORT_SQL),
     (ld.fact_has_rows, ld.FACT_HAS_ROWS_SQL),
+    (ld.late_rows_replay, ld.LATE_ROWS_REPLAY_SQL),
 ]
 
 
@@ -71,6 +72,10 @@ def test_unaudited_partition_is_invisible(spark):
     assert ld.loaded_fact(wh).count() == 1
     ld.load_fact(spark.createDataFrame(b1 + b2, SALES_DDL), wh)
     assert sorted(r.batch_id for r in ld.loaded_fact(wh).collect()) == [1, 2, 2]
+    # The stopped run's rows are gone from the table itself, also for an application that opens it later.
+    for name in (wh, Warehouse(spark, wh.root)):
+        ld.sales_fact(name).discard_unfinished()
+        assert name.table("main", ld.FACT).count() == 3
 
 
 def test_reports_on_hand_built_fact(spark):
@@ -110,3 +115,25 @@ def test_bootstrap_of_null_times_appends_nothing_later(spark):
     assert ld.loaded_fact(wh).count() == 2
     counts = [tuple(r) for r in ld.pending_counts(landed).collect()]
     assert counts == [(2, None, 0, 1, 1)]
+
+
+def test_late_rows_come_back_once_each(spark):
+    """Two equal late rows and one equal to a loaded row; the replay is stopped, restarted and repeated."""
+    d = dt.datetime
+    b1 = _rows(1, [(d(2020, 1, 5), 1, "1.00"), (None, 1, "9.00")])
+    b2 = _rows(2, [(d(2020, 1, 6), 1, "2.00"), (d(2020, 1, 4), 1, "3.00"), (d(2020, 1, 4), 1, "3.00"), (None, 1, "4.00")])
+    b3 = _rows(3, [(d(2020, 1, 6), 1, "5.00"), (d(2020, 1, 7), 1, "5.00")])
+    landed = spark.createDataFrame(b1 + b2 + b3, SALES_DDL)
+    wh = Warehouse(spark, new_work_dir(spark, "test_wh"))
+    ld.load_fact(landed, wh)
+    half = spark.createDataFrame(b2[1:2], SALES_DDL).withColumn("load_id", F.lit("stopped"))
+    wh.append("main", ld.FACT, half, partition_by=["load_id"])
+    fact = ld.sales_fact(wh)
+    assert ld.loaded_fact(wh).count() == 4
+    assert fact.replay_late(landed) == 3
+    expected = sorted(str(r[6]) for r in b1 + b2[:3] + b3)
+    assert sorted(str(r.amount_sold) for r in wh.table("main", ld.FACT).collect()) == expected
+    assert fact.replay_late(landed) == 0 and ld.load_fact(landed, wh).count() == 0
+    # A batch that is landed again with one more late copy brings in just that one.
+    assert fact.replay_late(landed.unionByName(landed.where("amount_sold = 3").limit(1))) == 1
+    assert ld.loaded_fact(wh).count() == 8
