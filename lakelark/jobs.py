@@ -1,4 +1,4 @@
-"""Command-line entry points of the daily pipeline: extract, load, transform.
+"""Command-line entry points of the daily pipeline: extract, load, transform, check, report.
 
     python -m lakelark.jobs extract --source sales --jdbc-url URL --jdbc-schema SH --lake DIR
     python -m lakelark.jobs extract --source sales --tables DIR --lake DIR
@@ -6,9 +6,12 @@
     python -m lakelark.jobs load --source sales --lake DIR --warehouse DIR
     python -m lakelark.jobs load --source shop --lake DIR --warehouse DIR
     python -m lakelark.jobs transform --lake DIR --warehouse DIR [--target T] [--exclude M ...]
+    python -m lakelark.jobs check --source sales|shop --warehouse DIR [--target T]
+    python -m lakelark.jobs report --warehouse DIR
 
 Each command is one Spark application; any scheduler can run them in order.
-The lake and warehouse folders must be shared storage on a cluster.
+The lake and warehouse folders must be shared storage on a cluster.  ``check`` ends with
+status 1 if a check of the stored tables fails.
 """
 
 from __future__ import annotations
@@ -19,13 +22,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelark.plans import sales_extract, sales_load, shop_extract, shop_models
+from lakelark.plans import daily_runs, sales_extract, sales_load, shop_extract, shop_models
 from lakelark.session import build_session
 from lakelark.sinks.lake import Lake
 from lakelark.sinks.warehouse import Warehouse
 from lakelark.sources.calendar import calendar_dimension
 from lakelark.sources.paged_api import read_listing
-from lakelark.sources.shop_pages import parse_pages
 
 SHOP_ENDPOINTS = ["products", "users", "carts"]
 
@@ -49,12 +51,7 @@ def extract_shop(spark: SparkSession, lake: Lake, api_url: str) -> None:
      .withColumn("snapshot_date", F.to_date("fetched_at"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(raw_path))
-    parsed = parse_pages(lake.snapshots("pages"))
-    shop_extract.land_quarantine(parsed, lake)
-    shop_extract.land_line_quarantine(parsed, lake)
-    shop_extract.land_snapshots(shop_extract.products_from_pages(parsed), lake, "products")
-    shop_extract.land_snapshots(shop_extract.users_from_pages(parsed), lake, "users")
-    shop_extract.land_snapshots(shop_extract.cart_lines_from_pages(parsed), lake, "orders")
+    shop_extract.land_day(lake.snapshots("pages"), lake, run_ts.date())
     lake.write_snapshot(calendar_dimension(spark), "dates", run_ts.date())
 
 
@@ -69,9 +66,9 @@ def load_sales(lake: Lake, wh: Warehouse) -> DataFrame:
 
 def main(argv: list[str] | None = None) -> None:
     ap = argparse.ArgumentParser(prog="lakelark.jobs")
-    ap.add_argument("command", choices=["extract", "load", "transform"])
+    ap.add_argument("command", choices=["extract", "load", "transform", "check", "report"])
     ap.add_argument("--source", choices=["sales", "shop"], default="sales")
-    ap.add_argument("--lake", required=True)
+    ap.add_argument("--lake")
     ap.add_argument("--warehouse")
     ap.add_argument("--warehouse-name", default="lakelark")
     ap.add_argument("--tables", help="folder of source tables to extract from instead of JDBC")
@@ -85,7 +82,7 @@ def main(argv: list[str] | None = None) -> None:
     args = ap.parse_args(argv)
 
     spark = build_session()
-    lake = Lake(spark, args.lake)
+    lake = Lake(spark, args.lake) if args.lake else None
     wh = Warehouse(spark, args.warehouse, args.warehouse_name) if args.warehouse else None
     if args.command == "extract" and args.source == "sales":
         if args.jdbc_url:
@@ -99,7 +96,16 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "load" and args.source == "sales":
         load_sales(lake, wh).show(truncate=False)
     elif args.command == "load":
-        shop_models.load_shop(lake, wh)
+        shop_models.load_shop(lake, wh).show(truncate=False)
+    elif args.command == "report":
+        daily_runs.stored_reports(wh).show(1000, truncate=False)
+    elif args.command == "check":
+        found = daily_runs.check_sales(wh) if args.source == "sales" else daily_runs.check_shop(wh, args.target)
+        failures = found.collect()
+        for r in failures:
+            print(f"{r.model}.{r.column_name} {r.check_name}: {r.failures}")
+        if any(r.failures for r in failures):
+            raise SystemExit(1)
     else:
         shop_models.run_transform(lake, wh, args.target, exclude=tuple(args.exclude)) \
             .show(truncate=False)

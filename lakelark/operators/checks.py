@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakelark.operators.joins import bounded_broadcast, rows_without_parent
+from lakelark.operators.joins import rows_without_parent
 
 
 def not_null_violations(df: DataFrame, column: str) -> DataFrame:
@@ -57,7 +57,7 @@ def relationships(model: str, df: DataFrame, column: str, parent: DataFrame, fie
     per_key = (df.where(F.col(column).isNotNull()).groupBy(column)
                .agg(F.count(F.lit(1)).alias("n")))
     parents = parent.where(F.col(field).isNotNull()).select(F.col(field).alias(column)).distinct()
-    orphans = per_key.join(bounded_broadcast(parents), column, "left_anti")
+    orphans = per_key.join(parents, column, "left_anti")
     return Check(model, column, "relationships", orphans.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("failures")))
 

@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakelark.operators.joins import bounded_broadcast
+from lakelark.operators.joins import measured
 
 
 def snapshot_days(snapshots: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
@@ -36,7 +36,7 @@ def snapshot_changes(snapshots: DataFrame, key: str,
     holds at most one row per snapshot day.
     """
     rows = snapshots.dropDuplicates()
-    days = bounded_broadcast(snapshot_days(rows, date_col))
+    days = measured(snapshot_days(rows, date_col))
     vals = value_struct(rows, key, date_col)
     tagged = rows.select(key, date_col, vals.alias("v")).join(days, date_col)
     w = Window.partitionBy(key).orderBy("day_pos")

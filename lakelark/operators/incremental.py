@@ -9,7 +9,7 @@ Because every appended row lies above the current maximum, the maximum
 before batch k is simply the running maximum of all earlier batch maxima --
 unless the bootstrap left the fact with only NULL times, in which case the
 maximum stays NULL and nothing is ever appended.  That closed form lets one
-aggregation (one row per batch) plus a broadcast join decide every row of
+aggregation (one row per batch) plus a join decide every row of
 every pending batch, instead of one job per batch.
 """
 
@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakelark.functions.dates import ntz_literal, utc_instant
-
-from lakelark.operators.joins import bounded_broadcast
+from lakelark.operators.joins import measured
 
 
 def batch_marks(landed: DataFrame, prior_has_rows: bool = False, prior_max=None,
@@ -73,14 +72,13 @@ def keep_condition(time_col: str = "time_id") -> Column:
 
 def with_marks(landed: DataFrame, marks: DataFrame, batch_col: str = "batch_id") -> DataFrame:
     """Attach each row's batch decision; the marks table has one row per batch."""
-    return landed.join(
-        bounded_broadcast(marks.select(batch_col, "mode", "target_max")), batch_col, "inner")
+    return landed.join(marks.select(batch_col, "mode", "target_max"), batch_col)
 
 
 def loaded_rows(landed: DataFrame, prior_has_rows: bool = False, prior_max=None,
                 batch_col: str = "batch_id", time_col: str = "time_id") -> DataFrame:
     """The rows of ``landed`` that the load appends, with their original columns."""
-    marks = batch_marks(landed, prior_has_rows, prior_max, batch_col, time_col)
+    marks = measured(batch_marks(landed, prior_has_rows, prior_max, batch_col, time_col))
     return (with_marks(landed, marks, batch_col)
             .where(keep_condition(time_col))
             .select(*landed.columns))
@@ -89,7 +87,7 @@ def loaded_rows(landed: DataFrame, prior_has_rows: bool = False, prior_max=None,
 def dropped_rows(landed: DataFrame, batch_col: str = "batch_id",
                  time_col: str = "time_id") -> DataFrame:
     """Rows of non-bootstrap batches that the load drops for good, with the reason."""
-    marks = batch_marks(landed, batch_col=batch_col, time_col=time_col)
+    marks = measured(batch_marks(landed, batch_col=batch_col, time_col=time_col))
     t = F.col(time_col)
     return (with_marks(landed, marks, batch_col)
             .where((F.col("mode") == "append") & ~F.coalesce(t > F.col("target_max"), F.lit(False)))

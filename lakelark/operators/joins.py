@@ -1,50 +1,29 @@
-"""Star-schema joins whose broadcast side is size-checked before it is hinted."""
+"""Joins with small sides whose size Spark can't foresee."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# A dimension is broadcast only when it provably holds at most this many rows;
-# above it the join is left to a shuffle join, where AQE splits skewed keys.
-BROADCAST_ROW_LIMIT = 2_000_000
+from lakelark.session import new_work_dir
 
 
-def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (default: the module limit).
+def measured(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back, so that Spark joins it by its true size.
 
-    ``limit(max_rows + 1)`` stops the scan early, so the check costs at most
-    ``max_rows + 1`` rows however large the table is.
+    For the result of an aggregation Spark assumes about the size of what was aggregated, and would
+    shuffle a whole fact to join it with a few rows.
     """
-    limit = BROADCAST_ROW_LIMIT if max_rows is None else max_rows
-    return df.limit(limit + 1).count() <= limit
+    path = new_work_dir(df.sparkSession, "join-side")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``df`` with a broadcast hint if it passes the row bound, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
-                   max_rows: int | None = None) -> DataFrame:
-    """Join a fact to a dimension, broadcasting the dimension when it is small.
-
-    NULL keys never match; duplicate dimension keys multiply fact rows, as in
-    any equi-join.
-    """
-    return fact.join(bounded_broadcast(dim, max_rows), on, how)
-
-
-def rows_without_parent(child: DataFrame, key: str, parent: DataFrame, parent_key: str,
-                        max_rows: int | None = None) -> DataFrame:
+def rows_without_parent(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows whose non-NULL ``key`` has no row in ``parent``.
 
-    The child is not shuffled: its distinct keys are anti-joined with the
-    parent keys first, and only the (usually tiny) set of orphan keys is
-    joined back to the child rows, broadcast when it passes the row bound.
+    Only the distinct keys of the child are held against the parent; the usually few keys
+    without a parent are then joined back to the child rows.
     """
-    child_keys = child.where(F.col(key).isNotNull()).select(key).distinct()
-    parent_keys = parent.where(F.col(parent_key).isNotNull()).select(
-        F.col(parent_key).alias(key)).distinct()
-    orphan_keys = child_keys.join(bounded_broadcast(parent_keys, max_rows), key, "left_anti")
-    return child.join(bounded_broadcast(orphan_keys, max_rows), key, "left_semi")
+    keys = child.where(child[key].isNotNull()).select(key).distinct()
+    parents = parent.select(parent[parent_key].alias(key)).distinct()
+    return child.join(measured(keys.join(parents, key, "left_anti")), key, "left_semi")

@@ -3,7 +3,7 @@
 Shape of every plan here: aggregate the fact first on the narrowest key that
 still answers the question (partial aggregation combines a hot product or
 customer map-side), then join the small aggregate to the dimensions, which
-are broadcast only after their row count is checked.
+Spark broadcasts up to its own size limit.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from lakelark.functions.dates import months_between_ym
 from lakelark.functions.money import exact_sum, growth_pct
-from lakelark.operators.joins import join_dimension
 from lakelark.operators.ranking import top_k_per_group
 from lakelark.sources.lake import latest_dimension, read_table
 
@@ -32,7 +31,7 @@ def revenue_by_channel_year(spark: SparkSession, root: str) -> DataFrame:
                .agg(exact_sum("amount_sold").alias("sold"), F.count(F.lit(1)).alias("n")))
     channels = read_table(spark, root, "sh_channels").select("channel_id", "channel_desc")
     times = read_table(spark, root, "sh_times").select("time_id", "calendar_year")
-    joined = join_dimension(join_dimension(per_key, channels, "channel_id"), times, "time_id")
+    joined = per_key.join(channels, "channel_id").join(times, "time_id")
     return (joined.groupBy("channel_desc", "calendar_year")
             .agg(exact_sum("sold").alias("total_sold"),
                  F.sum("n").cast("bigint").alias("sales_rows")))
@@ -41,14 +40,14 @@ def revenue_by_channel_year(spark: SparkSession, root: str) -> DataFrame:
 def monthly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Amount, quantity and rows per product category and calendar month."""
     times = read_table(spark, root, "sh_times").select("time_id", "calendar_month_desc")
-    per_product_month = (join_dimension(_sales(spark, root), times, "time_id")
+    per_product_month = (_sales(spark, root).join(times, "time_id")
                          .groupBy("prod_id", "calendar_month_desc")
                          .agg(exact_sum("amount_sold").alias("sold"),
                               F.sum("quantity_sold").cast("decimal(20,2)").alias("qty"),
                               F.count(F.lit(1)).alias("n")))
     products = latest_dimension(read_table(spark, root, "sh_products"),
                                 ["prod_id", "prod_category"])
-    return (join_dimension(per_product_month, products, "prod_id")
+    return (per_product_month.join(products, "prod_id")
             .groupBy("prod_category", "calendar_month_desc")
             .agg(exact_sum("sold").alias("total_sold"),
                  F.sum("qty").cast("decimal(20,2)").alias("total_quantity"),
@@ -73,7 +72,7 @@ def top_products_per_category(spark: SparkSession, root: str, k: int = 5) -> Dat
     products = latest_dimension(read_table(spark, root, "sh_products"),
                                 ["prod_id", "prod_name", "prod_category"])
     ranked = top_k_per_group(
-        join_dimension(per_product, products, "prod_id"), ["prod_category"],
+        per_product.join(products, "prod_id"), ["prod_category"],
         [F.col("total_sold").desc(), F.col("prod_id").asc()], k,
         rank_col="prod_rank", salt_col=F.col("prod_id"))
     return ranked.select("prod_category", "prod_rank", "prod_id", "prod_name", "total_sold")
@@ -131,7 +130,7 @@ def orphan_sales_rows(spark: SparkSession, root: str) -> DataFrame:
     for name, key, dim in dims:
         per_key = (sales.where(F.col(key).isNotNull())
                    .groupBy("batch_id", key).agg(F.count(F.lit(1)).alias("n")))
-        orphans = join_dimension(per_key, dim.distinct(), key, "left_anti")
+        orphans = per_key.join(dim.distinct(), key, "left_anti")
         parts.append(orphans.groupBy("batch_id")
                      .agg(F.sum("n").cast("bigint").alias("orphan_rows"))
                      .select(F.lit(name).alias("dimension"), "batch_id", "orphan_rows"))
@@ -149,8 +148,7 @@ def country_region_revenue(spark: SparkSession, root: str) -> DataFrame:
                                  ["cust_id", "country_id"])
     countries = read_table(spark, root, "sh_countries").select(
         "country_id", "country_region", "country_name")
-    joined = join_dimension(join_dimension(per_customer, customers, "cust_id"),
-                            countries, "country_id")
+    joined = per_customer.join(customers, "cust_id").join(countries, "country_id")
     return (joined.groupBy("country_region", "country_name")
             .agg(exact_sum("sold").alias("total_sold"),
                  F.countDistinct("cust_id").alias("customers"),

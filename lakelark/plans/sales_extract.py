@@ -19,6 +19,7 @@ from lakelark.functions.dates import ntz_literal
 from lakelark.session import new_work_dir
 from lakelark.sinks.lake import Lake
 from lakelark.sources.lake import latest_snapshot_rows, read_table
+from lakelark.steps import try_all
 
 SOURCE = "sales"
 FACT_TABLE = "sales"
@@ -54,16 +55,10 @@ def extract_dimensions(source: SourceReader, lake: Lake, day: _dt.date,
     Every table is tried; failures are raised together after the others
     finished.  Returns one row per table with the rows landed.
     """
-    landed, errors = [], []
-    for table in tables:
-        try:
-            landed.append((table, day, lake.write_snapshot(source(table), table, day)))
-        except Exception as exc:  # every table is tried before failing
-            errors.append(f"{table}: {exc}")
-    if errors:
-        raise RuntimeError("dimension extract failed for " + "; ".join(errors))
+    landed = try_all("dimension extract", {
+        t: lambda t=t: lake.write_snapshot(source(t), t, day) for t in tables})
     return lake.spark.createDataFrame(
-        landed, "table_name string, snapshot_date date, landed_rows bigint")
+        [(t, day, n) for t, n in landed.items()], "table_name string, snapshot_date date, landed_rows bigint")
 
 
 def next_batch_id(lake: Lake) -> int:

@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakelark.functions.money import exact_sum
 from lakelark.operators.incremental import batch_marks, dropped_rows, with_marks
+from lakelark.operators.joins import measured
 from lakelark.session import new_work_dir
-from lakelark.sinks.fact_load import AUDIT_TABLE, IncrementalFact
+from lakelark.sinks.fact_load import IncrementalFact, audit_tables
 from lakelark.sinks.warehouse import Warehouse
 from lakelark.sources.lake import latest_snapshot_rows, read_table
+from lakelark.steps import try_all
 
 FACT = "fct_sales"
-AUDIT = AUDIT_TABLE
 FACT_COLUMNS = ["prod_id", "cust_id", "time_id", "channel_id", "promo_id",
                 "quantity_sold", "amount_sold", "batch_id"]
 DIMENSIONS = {"channels": "sh_channels", "products": "sh_products",
@@ -48,17 +50,12 @@ def load_dimensions_from(wh: Warehouse, staged: dict[str, DataFrame]) -> DataFra
     """
     wh.create_schema("staging")
     wh.create_schema("main")
-    counts, errors = [], []
-    for name, df in staged.items():
-        try:
-            wh.replace("staging", name, df)
-            n = wh.replace("main", f"dim_{name}", wh.table("staging", name).dropDuplicates())
-            counts.append((f"dim_{name}", n))
-        except Exception as exc:  # every table is tried before failing
-            errors.append(f"{name}: {exc}")
-    if errors:
-        raise RuntimeError("dimension load failed for " + "; ".join(errors))
-    return wh.spark.createDataFrame(counts, "table_name string, row_count bigint")
+    def load(name: str) -> int:
+        wh.replace("staging", name, staged[name])
+        return wh.replace("main", f"dim_{name}", wh.table("staging", name).dropDuplicates())
+
+    counts = try_all("dimension load", {f"dim_{n}": lambda n=n: load(n) for n in staged})
+    return wh.spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
 # -- fact ---------------------------------------------------------------------
@@ -72,8 +69,18 @@ FACT_SCHEMA = T.StructType([
 
 
 def sales_fact(wh: Warehouse) -> IncrementalFact:
-    """``main.fct_sales``, grown by ``batch_id`` on ``time_id``."""
-    return IncrementalFact(wh, FACT, FACT_COLUMNS, "batch_id", "time_id", FACT_SCHEMA)
+    """``main.fct_sales``, grown by ``batch_id`` on ``time_id``, with sums of each load."""
+    return IncrementalFact(wh, FACT, FACT_COLUMNS, "batch_id", "time_id", FACT_SCHEMA, sums=sales_sums)
+
+
+SUM_KEYS = ["prod_id", "channel_id", "time_id"]
+
+
+def sales_sums(rows: DataFrame) -> DataFrame:
+    """Amount sold for each product, each channel and each time; ``sum_of`` names the key of a row."""
+    key = F.coalesce(*[F.when(F.grouping(k) == 0, k) for k in SUM_KEYS])
+    return (rows.groupingSets([[F.col(k)] for k in SUM_KEYS], *SUM_KEYS)
+            .agg(key.alias("sum_of"), exact_sum("amount_sold").alias("amount_sold")))
 
 
 def load_fact(landed: DataFrame, wh: Warehouse, load_id: str | None = None) -> DataFrame:
@@ -88,14 +95,7 @@ def loaded_fact(wh: Warehouse) -> DataFrame:
 
 def table_audit(wh: Warehouse) -> DataFrame:
     """Row counts of every warehouse table of ``main``, written to ``main.table_audit``."""
-    tables = [t for t in wh.list_tables("main") if t not in (AUDIT, "table_audit")]
-    counts = wh.row_counts("main", [t for t in tables if t != FACT])
-    if FACT in tables:
-        counts = counts.unionByName(loaded_fact(wh).agg(F.count(F.lit(1)).alias("row_count"))
-                                    .select(F.lit("main").alias("schema_name"),
-                                            F.lit(FACT).alias("table_name"), "row_count"))
-    wh.replace("main", "table_audit", counts)
-    return wh.table("main", "table_audit")
+    return audit_tables(wh, sales_fact(wh))
 
 
 # -- jobs over the lake tables --------------------------------------------------
@@ -130,7 +130,7 @@ def pending_row_count(spark: SparkSession, root: str) -> DataFrame:
 
 def pending_counts(landed: DataFrame) -> DataFrame:
     """Per non-bootstrap batch: rows the load appends, drops as late, or drops as NULL."""
-    marks = batch_marks(landed).where(F.col("mode") == "append")
+    marks = measured(batch_marks(landed).where(F.col("mode") == "append"))
     t, tm = F.col("time_id"), F.col("target_max")
     return (with_marks(landed, marks)
             .groupBy("batch_id", "target_max")

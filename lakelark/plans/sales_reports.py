@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from lakelark.functions.money import exact_sum
 from lakelark.operators.incremental import loaded_rows
-from lakelark.operators.joins import join_dimension
 from lakelark.sources.lake import latest_dimension, read_table
 
 FACT_COLUMNS = ["prod_id", "cust_id", "time_id", "channel_id", "promo_id",
@@ -29,7 +28,7 @@ def loaded_sales(spark: SparkSession, root: str) -> DataFrame:
 def revenue_by_channel_of(fact: DataFrame, channels: DataFrame) -> DataFrame:
     """Exact amount sold per channel description; unknown channels drop out."""
     per_id = fact.groupBy("channel_id").agg(exact_sum("amount_sold").alias("sold"))
-    return (join_dimension(per_id, channels.select("channel_id", "channel_desc"), "channel_id")
+    return (per_id.join(channels.select("channel_id", "channel_desc"), "channel_id")
             .groupBy("channel_desc").agg(exact_sum("sold").alias("total_sold"))
             .orderBy(F.col("total_sold").desc_nulls_last(), "channel_desc"))
 
@@ -37,7 +36,7 @@ def revenue_by_channel_of(fact: DataFrame, channels: DataFrame) -> DataFrame:
 def top_products_of(fact: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` product names with the greatest amount sold; namesakes merge."""
     per_id = fact.groupBy("prod_id").agg(exact_sum("amount_sold").alias("sold"))
-    return (join_dimension(per_id, products.select("prod_id", "prod_name"), "prod_id")
+    return (per_id.join(products.select("prod_id", "prod_name"), "prod_id")
             .groupBy("prod_name").agg(exact_sum("sold").alias("total_sold"))
             .orderBy(F.col("total_sold").desc_nulls_last(), F.col("prod_name").asc_nulls_last())
             .limit(k))
@@ -47,7 +46,7 @@ def revenue_by_year_of(fact: DataFrame, times: DataFrame) -> DataFrame:
     """Exact amount sold per calendar year of the time dimension."""
     per_day = (fact.where(F.col("time_id").isNotNull())
                .groupBy("time_id").agg(exact_sum("amount_sold").alias("sold")))
-    return (join_dimension(per_day, times.select("time_id", "calendar_year"), "time_id")
+    return (per_day.join(times.select("time_id", "calendar_year"), "time_id")
             .groupBy("calendar_year").agg(exact_sum("sold").alias("total_sold"))
             .orderBy("calendar_year"))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelark.operators.joins import bounded_broadcast
+from lakelark.operators.joins import measured
 from lakelark.session import checkpointed
 from lakelark.sources.lake import read_table
 
@@ -40,7 +40,7 @@ def approx_distinct_customers_by_day(spark: SparkSession, root: str) -> DataFram
         F.approx_count_distinct("cust_id", DISTINCT_RSD).alias("estimate"))
     daily = daily.transform(checkpointed)
     small_days = daily.where(F.col("estimate") < EXACT_RECOUNT_BELOW).select("sale_date")
-    exact = (sales.join(bounded_broadcast(small_days), "sale_date", "left_semi")
+    exact = (sales.join(measured(small_days), "sale_date", "left_semi")
              .groupBy("sale_date").agg(F.countDistinct("cust_id").alias("exact")))
     return (daily.join(exact, "sale_date", "left")
             .select("sale_date", "sales_rows",

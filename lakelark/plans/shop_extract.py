@@ -8,6 +8,7 @@ aside in a quarantine table with the reason, so bad input is kept, not lost.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from lakelark.sources.shop_pages import (CART_FIELDS, ENDPOINT_FIELDS, LINE_FIEL
                                          LISTING_PAGE_SIZE, NUMBER, PRODUCT_FIELDS, USER_FIELDS,
                                          field_value, latest_copy, parse_pages, records,
                                          rejection_reason, validated_records)
+from lakelark.steps import try_all
 
 ORDER_BASE_DATE = _dt.date(2024, 1, 1)
 PRODUCT_COLUMNS = ["product_id", "product_name", "category", "price", "brand", "rating",
@@ -134,6 +136,39 @@ def page_audit(parsed: DataFrame) -> DataFrame:
 
 
 # -- landing ---------------------------------------------------------------------
+#: The landed tables, and how parsed pages become their rows.
+EXTRACTS = {"products": products_from_pages, "users": users_from_pages, "orders": cart_lines_from_pages}
+
+
+def run_days(pages: DataFrame) -> list[_dt.date]:
+    """Days on which pages were fetched, in order."""
+    return sorted(r[0] for r in pages.select(F.to_date("fetched_at")).where("fetched_at is not null").distinct().collect())
+
+
+def land_day(pages: DataFrame, lake: Lake, day: _dt.date, tables: Iterable[str] = EXTRACTS,
+             quarantine: bool = True) -> dict[str, int]:
+    """Land one run day's snapshots from its pages alone; returns the rows of each table.
+
+    What the extract rejects is set aside under the same day.  Landing a day again replaces it.
+    """
+    at = F.lit(day).cast("timestamp_ntz")
+    parsed = parse_pages(pages.where((F.col("fetched_at") >= at) & (F.col("fetched_at") < at + F.expr("interval 1 day"))))
+    rows = {t: EXTRACTS[t](parsed) for t in tables}
+    if quarantine:
+        rows |= {"_quarantine": quarantine_from_pages(parsed),
+                 "_line_quarantine": rejected_lines_from_carts(carts_from_pages(parsed))}
+    return try_all("shop extract", {
+        t: lambda t=t: lake.write_snapshot(rows[t].drop("snapshot_date"), t, day) for t in rows})
+
+
+def land_newest(pages: DataFrame, lake: Lake, tables: Iterable[str] = EXTRACTS) -> None:
+    """Land of each table only the newest run day with usable records, parsing no earlier one."""
+    wanted = set(tables)
+    for day in reversed(run_days(pages)):
+        if wanted:
+            wanted = {t for t, n in land_day(pages, lake, day, sorted(wanted), quarantine=False).items() if not n}
+
+
 def land_snapshots(df: DataFrame, lake: Lake, table: str) -> DataFrame:
     """Write each run day of ``df`` as that day's snapshot (a rerun replaces the day)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 
 from lakelark.functions.money import growth_pct
 from lakelark.operators.graph import connected_components, incidence, weighted_pagerank
-from lakelark.plans.shop_extract import (SHOP_CARTS_EXTRACT_SQL, SHOP_PRODUCTS_EXTRACT_SQL,
-                                         cart_lines_from_pages, products_from_pages)
-from lakelark.sources.lake import latest_snapshot_rows, read_table
+from lakelark.plans.shop_extract import (SHOP_CARTS_EXTRACT_SQL, SHOP_PRODUCTS_EXTRACT_SQL, land_newest,
+                                         products_from_pages)
+from lakelark.plans.shop_models import shop_staging
+from lakelark.session import new_work_dir
+from lakelark.sinks.lake import Lake
+from lakelark.sources.lake import read_table
 from lakelark.sources.shop_pages import parse_pages
 
 DEFAULT_MIN_SUPPORT = 2
 
 
 def latest_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Cart lines of the latest run day."""
-    parsed = parse_pages(read_table(spark, root, "shop_pages"))
-    return latest_snapshot_rows(cart_lines_from_pages(parsed))
+    """Cart lines of the latest run day that has any, landed once."""
+    lake = Lake(spark, new_work_dir(spark, "shop_lake"), new=True)
+    land_newest(read_table(spark, root, "shop_pages"), lake, ["orders"])
+    return shop_staging(lake)["stg_shop_orders"]
 
 
 #: Products of a cart that are paired with others in one go.

@@ -66,10 +66,12 @@ class Lake:
            .observe(obs, F.count(F.lit(1)).alias("rows"))
            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy("snapshot_date").parquet(self.path(table)))
-        self.landed.add(table)
         if day in self._rewritten(table):
             self._point(table, {day: None})
-        return int(obs.get.get("rows", 0))
+        rows = int(obs.get.get("rows", 0))
+        if rows:
+            self.landed.add(table)
+        return rows
 
     def has_table(self, table: str) -> bool:
         if self.new or table in self.landed:

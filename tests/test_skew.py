@@ -10,7 +10,6 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from lakelark.operators import joins
 from lakelark.plans import sales_analytics as an
 from lakelark.plans import sales_quality as qu
 from lakelark.plans import sales_reports as rp
@@ -56,11 +55,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-@pytest.mark.parametrize("limit", [None, 3], ids=["broadcast", "shuffle"])
-def test_hot_keys(spark, skewed, monkeypatch, job, sql, limit):
+@pytest.mark.parametrize("limit", [None, "-1"], ids=["broadcast", "shuffle"])
+def test_hot_keys(spark, skewed, job, sql, limit):
     if limit is not None:
-        monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", limit)
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     try:
         df = job(spark, skewed)
         cols, expected = duck(skewed, sql)
