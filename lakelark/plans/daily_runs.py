@@ -27,6 +27,7 @@ from lakelark.sinks.lake import Lake
 from lakelark.sinks.warehouse import Warehouse
 from lakelark.sources.calendar import calendar_dimension
 from lakelark.sources.lake import read_table
+from lakelark.steps import try_all
 
 SALES_DIMENSIONS = ["dim_channels", "dim_products", "dim_customers", "dim_times"]
 SHOP_TARGET = "analytics"
@@ -61,8 +62,10 @@ def check_sales(wh: Warehouse) -> DataFrame:
 
 def run_sales_batch(landed: DataFrame, batch_id: int, lake: Lake, wh: Warehouse, root: str) -> None:
     """Refresh the dimensions from ``root``, load one landed batch and keep the reports after it."""
-    load_dimensions(wh.spark, root, wh)
-    load_fact(landed.where(F.col("batch_id") == batch_id), wh)
+    wh.create_schema("staging")
+    wh.create_schema("main")
+    try_all("sales load", {"dimensions": lambda: load_dimensions(wh.spark, root, wh),
+                           "fact": lambda: load_fact(landed.where(F.col("batch_id") == batch_id), wh)})
     if not lake.has_table("reports") or lake.batches("reports").where(F.col("batch_id") == batch_id).isEmpty():
         lake.write_batch(stored_reports(wh), "reports", batch_id)
 

@@ -1,67 +1,95 @@
 """History of the sales source's snapshot dimensions.
 
-Snapshot days are few (one per landing day), so the merges iterate over
-days; each merge is one distributed join of the state with a snapshot, and
-the state is checkpointed to the shared checkpoint folder after every day
-so lineage stays one merge deep.  The type-2 history appends the versions a
-day closes and rewrites only the open ones.
+Each landed snapshot is merged into the stored state by one distributed join.  The state after
+a day is kept as that day's snapshot in a lake, so a day that is merged again, or was
+stopped midway, starts from the day before and gives the same result.  Versions that a day
+closes never change again; they are stored once, under that day.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelark.operators.history import scd2_rows, scd2_step, snapshot_changes, upsert_snapshot
-from lakelark.session import checkpointed, new_work_dir
-from lakelark.sinks.warehouse import Warehouse
+from lakelark.session import new_work_dir
+from lakelark.sinks.lake import Lake
 from lakelark.sources.lake import read_table
 
 
-def _days(snapshots: DataFrame) -> list:
+def _days(snapshots: DataFrame) -> list[_dt.date]:
     """The distinct snapshot days in order (one value per landing day)."""
     return [r[0] for r in snapshots.select("snapshot_date").distinct()
             .orderBy("snapshot_date").collect()]
 
 
+def _state_before(lake: Lake, table: str, day: _dt.date) -> DataFrame | None:
+    """The stored state that ``day`` is merged into, or None for the first day.
+
+    Days must come in order; only the newest one can be merged again.
+    """
+    if not lake.has_table(table):
+        return None
+    days = _days(lake.snapshots(table))
+    if day < days[-1]:
+        raise ValueError(f"{table} holds {days[-1]} already; {day} can't be merged any more")
+    earlier = [d for d in days if d < day]
+    return lake.snapshots(table).where(F.col("snapshot_date") == earlier[-1]).drop("snapshot_date") if earlier else None
+
+
+def merge_customer_day(lake: Lake, snapshot: DataFrame, day: _dt.date) -> None:
+    """Merge one day's customers (without its date) into the stored type-2 history."""
+    closed, current = scd2_step(_state_before(lake, "open_versions", day), snapshot, day, "cust_id")
+    if closed is not None:
+        lake.write_snapshot(closed, "closed_versions", day)
+    lake.write_snapshot(current, "open_versions", day)
+
+
+def customer_history(lake: Lake) -> DataFrame:
+    """All versions: those closed up to the newest merged day, and those open after it."""
+    current = lake.latest_snapshot("open_versions")
+    if lake.has_table("closed_versions"):
+        newest = lake.snapshots("open_versions").select(F.max("snapshot_date")).scalar()
+        current = lake.snapshots("closed_versions").where(F.col("snapshot_date") <= newest).unionByName(current)
+    return scd2_rows(current, "cust_id")
+
+
+def merge_product_day(lake: Lake, snapshot: DataFrame, day: _dt.date) -> None:
+    """Merge one day's products (without its date) into the stored keyed dimension."""
+    lake.write_snapshot(upsert_snapshot(_state_before(lake, "product_dimension", day), snapshot, day, "prod_id"),
+                        "product_dimension", day)
+
+
+def merged_products(lake: Lake) -> DataFrame:
+    """Every product ever seen, with its newest values."""
+    return lake.latest_snapshot("product_dimension").select(
+        "prod_id", "v.*", "first_seen", "last_seen", F.size("seen").cast("bigint").alias("versions"),
+        (F.col("last_seen") == F.col("snapshot_date")).alias("is_active"))
+
+
 def product_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
     """Products added, removed or changed between consecutive product snapshots."""
     return snapshot_changes(read_table(spark, root, "sh_products"), "prod_id")
 
 
+def _merged(spark: SparkSession, root: str, table: str, merge) -> Lake:
+    snapshots = read_table(spark, root, table)
+    lake = Lake(spark, new_work_dir(spark, "history_lake"), new=True)
+    for day in _days(snapshots):
+        merge(lake, snapshots.where(F.col("snapshot_date") == day).drop("snapshot_date"), day)
+    return lake
+
+
 def customer_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 customer history: one row per version with its validity days."""
-    snapshots = read_table(spark, root, "sh_customers")
-    wh = Warehouse(spark, new_work_dir(spark, "history_warehouse"))
-    current = None
-    for day in _days(snapshots):
-        snap = snapshots.where(F.col("snapshot_date") == day).drop("snapshot_date")
-        closed, current = scd2_step(current, snap, day, "cust_id")
-        if closed is not None:
-            wh.append("main", "customer_history_closed", scd2_rows(closed, "cust_id"))
-        current = current.transform(checkpointed)
-    wh.replace("main", "customer_history_current", scd2_rows(current, "cust_id"))
-    history = wh.table("main", "customer_history_current")
-    if wh.exists("main", "customer_history_closed"):
-        history = wh.table("main", "customer_history_closed").unionByName(history)
-    return history
+    return customer_history(_merged(spark, root, "sh_customers", merge_customer_day))
 
 
 def product_dimension_merge(spark: SparkSession, root: str) -> DataFrame:
     """Keyed product dimension after upserting every snapshot in day order."""
-    snapshots = read_table(spark, root, "sh_products")
-    days = _days(snapshots)
-    dim = None
-    for day in days:
-        snap = snapshots.where(F.col("snapshot_date") == day).drop("snapshot_date")
-        dim = upsert_snapshot(dim, snap, day, "prod_id").transform(checkpointed)
-    newest = days[-1] if days else None
-    out = dim.select("prod_id", "v.*", "first_seen", "last_seen",
-                     F.size("seen").cast("bigint").alias("versions"),
-                     (F.col("last_seen") == F.lit(newest)).alias("is_active"))
-    wh = Warehouse(spark, new_work_dir(spark, "history_warehouse"))
-    wh.replace("main", "dim_products_merged", out)
-    return wh.table("main", "dim_products_merged")
+    return merged_products(_merged(spark, root, "sh_products", merge_product_day))
 
 
 # DuckDB statements stating what each job returns, over the lake tables.

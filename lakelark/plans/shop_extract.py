@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelark.functions.dates import date_offset
@@ -53,16 +53,17 @@ def users_from_pages(parsed: DataFrame) -> DataFrame:
     return best.withColumnRenamed("run_day", "snapshot_date").select(*USER_COLUMNS)
 
 
+def line_values(lines: Column) -> Column:
+    """An array of raw cart lines as typed values; what is missing or no such number is NULL."""
+    return F.transform(lines, lambda line: F.struct(*[field_value(line, f).alias(f.column) for f in LINE_FIELDS]))
+
+
 def cart_lines_from_carts(carts: DataFrame, base: _dt.date = ORDER_BASE_DATE) -> DataFrame:
-    """Explode validated carts (run_day, cart_id, user_id, lines) into valid lines."""
-    lines = carts.select("run_day", "cart_id", "user_id", F.explode("lines").alias("line"))
-    line = F.col("line")
-    return (lines.where(rejection_reason(line, LINE_FIELDS).isNull())
-            .select("cart_id", "user_id",
-                    field_value(line, LINE_FIELDS[0]).alias("product_id"),
-                    date_offset(base, F.col("cart_id") - 1).alias("order_date"),
-                    *[field_value(line, f).alias(f.column) for f in LINE_FIELDS[1:]],
-                    F.col("run_day").alias("snapshot_date")))
+    """Explode carts (run_day, cart_id, user_id and typed ``lines``) into lines with all their values."""
+    return (carts.select("run_day", "cart_id", "user_id", F.explode("lines").alias("line"))
+            .select("cart_id", "user_id", "line.product_id", date_offset(base, F.col("cart_id") - 1).alias("order_date"),
+                    *[f"line.{f.column}" for f in LINE_FIELDS[1:]], F.col("run_day").alias("snapshot_date"))
+            .dropna(subset=[f.column for f in LINE_FIELDS]))
 
 
 def rejected_lines_from_carts(carts: DataFrame) -> DataFrame:
@@ -86,7 +87,8 @@ def carts_from_pages(parsed: DataFrame) -> DataFrame:
 
 def cart_lines_from_pages(parsed: DataFrame, base: _dt.date = ORDER_BASE_DATE) -> DataFrame:
     """Cart lines with an order date derived from the cart id, per run day."""
-    return cart_lines_from_carts(carts_from_pages(parsed), base).select(*LINE_COLUMNS)
+    carts = carts_from_pages(parsed).withColumn("lines", line_values(F.col("lines")))
+    return cart_lines_from_carts(carts, base).select(*LINE_COLUMNS)
 
 
 def quarantine_from_pages(parsed: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 #: A number as JSON or a string spells it.
 NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DIGITS = r"^-?[0-9]{1,18}$"
 
 
 @dataclass(frozen=True)
@@ -107,10 +108,12 @@ def json_type(record: Column, path: str, kind: str | None = None) -> Column:
 def _spelled_value(value: Column, kind: str) -> Column:
     """A number, or a string that spells one, as a double or (``whole``) a bigint; else NULL."""
     text = F.try_variant_get(value, "$", "string")
-    number = F.when(text.rlike(NUMBER), text.try_cast("double"))
     if kind == "numeric":
-        return number
-    return F.when(number == F.floor(number), text.try_cast("decimal(38,9)").try_cast("bigint"))
+        return F.when(text.rlike(NUMBER), text.try_cast("double"))
+    # Nearly all whole numbers are plain digits; only others are looked at more closely.
+    number = F.when(text.rlike(NUMBER), text.try_cast("double"))
+    return F.coalesce(F.when(text.rlike(DIGITS), text.try_cast("bigint")),
+                      F.when(number == F.floor(number), text.try_cast("decimal(38,9)").try_cast("bigint")))
 
 
 def _type_ok(t: Column, kind: str) -> Column:

@@ -1,16 +1,24 @@
-"""The append stream stopped mid-run and restarted: every landed row exactly once."""
+"""Streams that stop and restart: every landed row once, and each cart's last copy."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
+from lakelark.session import new_work_dir
 from lakelark.sources.lake import read_table
 from lakelark.streaming import sales as streams
+from lakelark.streaming.shop import read_cart_lines, start_cart_lines
 from tests.conftest import assert_same_bag, rows_of
 
+PAGE_DDL = ("page_id bigint, fetch_id bigint, endpoint string, fetched_at timestamp_ntz, "
+            "skip bigint, lim bigint, http_status bigint, body string")
+
 
 def test_append_survives_a_stop(spark, odd):
     work = tempfile.mkdtemp(prefix="stream-")
@@ -30,3 +38,19 @@ def test_append_survives_a_stop(spark, odd):
     streams.start_append(spark, landing, target, ckpt, sales.schema).awaitTermination()
     got = streams.read_appended(spark, target).select(*sales.columns)
     assert_same_bag(rows_of(got), rows_of(sales))
+
+
+@pytest.mark.parametrize("order", [[1, 2, 3], [3, 2, 1]], ids=["ascending", "descending"])
+def test_the_greatest_page_has_the_last_word_on_a_cart(spark, order):
+    """Made-up copies of one cart that differ; the stream stops and starts again after each page."""
+    line = lambda i, n: {"id": i, "quantity": n, "price": 1, "total": n, "discountedTotal": n}
+    carts = {1: [line(1, 1), line(2, 1)], 2: [line(1, 2)], 3: [line(3, 3), line(3, 3), {"id": 4}]}
+    work = new_work_dir(spark, "test_stream")
+    for page in order:
+        body = json.dumps({"carts": [{"id": 7, "userId": 70 + page, "products": carts[page]},
+                                     {"id": 10 + page, "userId": 1, "products": [line(9, 1)]}]})
+        rows = spark.createDataFrame([(page, page, "carts", dt.datetime(2024, 1, 1, 6, page), 0, 100, 200, body)], PAGE_DDL)
+        rows.write.mode("append").parquet(f"{work}/landing")
+        start_cart_lines(spark, f"{work}/landing", f"{work}/updates", f"{work}/checkpoint", rows.schema).awaitTermination()
+    found = sorted((r.cart_id, r.user_id, r.product_id, r.quantity) for r in read_cart_lines(spark, f"{work}/updates").collect())
+    assert found == [(7, 73, 3, 3), (7, 73, 3, 3), (11, 1, 9, 1), (12, 1, 9, 1), (13, 1, 9, 1)]
