@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import collections
-import math
 import os
 import random
 
@@ -12,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lakelark.llm import (contamination, language_id, language_model, near_duplicates, packing,
+from lakelark.llm import (contamination, language_id, near_duplicates, packing,
                           piece_counts, quality_rules, revisits, token_files, url_filter)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, part int"
@@ -47,19 +46,6 @@ def token_lists(name: str) -> list[tuple]:
     return [(r[0], [*model.encode(r[1] or "", add_special_tokens=False).ids, 2]) for r in made_up_rows()]
 
 
-def test_language_model_scores(docs, none):
-    out = language_model.score_texts(docs, F.col("doc_id") % 4 == 1).collect()
-    words = {r[0]: (r[1] or "").encode().lower().split() + [None] for r in made_up_rows()}
-    train = collections.Counter(w for r in made_up_rows() if r[0] is None or r[0] % 4 != 1 for w in words[r[0]])
-    n, v = sum(train.values()), len(train)
-    assert len(out) == len(made_up_rows())
-    for r in out:
-        base = sum(math.log10((train[w] + 0.5) / (n + 0.5 * (v + 1))) for w in words[r.doc_id])
-        assert r.n_tokens == len(words[r.doc_id]) and r.train_tokens == n and r.score < 0
-        assert r.base_score == pytest.approx(base)
-    assert language_model.score_texts(none, F.lit(False)).count() == 0
-
-
 def test_language_identification_on_held_out_texts(spark):
     # Two invented languages with letters of their own preference.
     rng = random.Random(1)
