@@ -12,21 +12,22 @@ All texts of a batch are parsed side by side, one byte of each per step.
 from __future__ import annotations
 
 import random
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakelark.llm.text import flat_bytes, pieces, text_bytes
 from lakelark.operators.ranking import top_k_per_group
 from lakelark.sources.lake import read_table
 
-#: Bounds of the labelled sample that the automata are built from: texts of each
-#: language, and bytes of each text.
-SAMPLE_TEXTS = 24
+#: The labelled sample that the automata are built from: at most this many stretches of
+#: each language, of at most so many bytes, from anywhere in its texts.
+SAMPLE_STRETCHES = 24
 SAMPLE_BYTES = 2048
 #: Texts are parsed in stretches of this many bytes; each starts a new phrase.
 STRETCH = 1024
@@ -76,7 +77,7 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     return arcs
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def parser(samples: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte classes, one table of all languages' parsing steps, and each root in it.
 
@@ -96,7 +97,8 @@ def parser(samples: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarr
                 table[state, c] = (offset + to * width) * 2
         tables.append(table.ravel())
         offset += table.size
-    return classes, np.concatenate(tables), np.array(roots)
+    table = np.concatenate(tables)
+    return classes, table.astype(np.int32) if 2 * offset < 2**31 else table, np.array(roots)
 
 
 def count_phrases(column: pa.Array, samples: tuple[bytes, ...]) -> np.ndarray:
@@ -158,53 +160,61 @@ def _predict(languages: list[str], samples: tuple[bytes, ...], most: np.ndarray
                 lead = np.where(lettered, lead, 0.0)
             else:
                 names, lead = ["und"] * len(lettered), np.zeros(len(lettered))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), pa.array(names, pa.string()),
-                 pa.array(lead)], ["doc_id", "held_out", "lang_pred", "score"])
+            answer = {"doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"),
+                      "lang_pred": pa.array(names, pa.string()), "score": pa.array(lead)}
+            if "doc" in batch.schema.names:
+                answer["doc"] = batch.column("doc")
+            yield pa.RecordBatch.from_pydict(answer)
     return predict
 
 
 def language_samples(labelled: DataFrame) -> dict[str, bytes]:
-    """Sample text of each ``lang``: at most ``SAMPLE_TEXTS`` times ``SAMPLE_BYTES`` bytes.
+    """Sample text of each ``lang``: at most ``SAMPLE_STRETCHES`` times ``SAMPLE_BYTES`` bytes.
 
-    The texts are those whose ids hash lowest, so the choice is spread over the
-    table and does not depend on how it is stored.
+    Whole texts are cut into stretches, and those whose text's id and place hash lowest are
+    taken, so the choice is spread over all text and does not depend on how it is stored.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    order = F.xxhash64("doc_id")
-    chosen = top_k_per_group(rows.select("lang", "doc_id").distinct(), ["lang"],
-                             [order, F.col("doc_id")], SAMPLE_TEXTS, salt_col=F.col("doc_id"))
-    ids = [r.doc_id for r in chosen.select("doc_id").distinct().collect()]
-    cut = F.substring(text_bytes(), 1, SAMPLE_BYTES)
-    texts = rows.where(F.col("doc_id").isin(ids)).select("lang", "doc_id", cut.alias("text")).distinct()
+    last = F.expr(f"(octet_length(text) - 1) div {SAMPLE_BYTES}")
+    places = rows.select("lang", "doc_id", F.explode(F.sequence(F.lit(0), last.cast("int"))).alias("nth")).distinct()
+    chosen = top_k_per_group(places, ["lang"], [F.xxhash64("doc_id", "nth"), F.col("doc_id"), F.col("nth")],
+                             SAMPLE_STRETCHES, salt_col=F.xxhash64("doc_id", "nth")).drop("rank")
+    cut = F.substring(text_bytes(), F.col("nth") * SAMPLE_BYTES + 1, F.lit(SAMPLE_BYTES))
+    texts = rows.join(F.broadcast(chosen), ["lang", "doc_id"]).select("lang", "doc_id", "nth", cut.alias("text"))
     samples: dict[str, list[bytes]] = {}
-    for r in sorted(texts.collect(), key=lambda r: (r.lang, r.doc_id, bytes(r.text))):
+    for r in sorted(texts.distinct().collect(), key=lambda r: (r.lang, r.doc_id, r.nth, bytes(r.text))):
         samples.setdefault(r.lang, []).append(bytes(r.text))
-    return {lang: b" ".join(texts[:SAMPLE_TEXTS]) for lang, texts in samples.items()}
+    return {lang: b" ".join(texts[:SAMPLE_STRETCHES]) for lang, texts in samples.items()}
 
 
-def identify_languages(docs: DataFrame, held_out: Column, known_only: bool = False) -> DataFrame:
+def identify_languages(docs: DataFrame, held_out: Column, known_only: bool = False,
+                       carried: Sequence[str] = ()) -> DataFrame:
     """Predict the language of every text of ``docs`` (doc_id, text, lang).
 
     Learns from rows that are not held out and have a ``lang``.  Returns per row:
     doc_id, held_out, lang_pred and score, the share by which the winner's cross
-    entropy lies below the runner-up's (0 to 1).  A null text and one without any
-    letter are ``und`` with score 0, and so is every text if there is nothing to
-    learn from.  Ties go to the first language in alphabetical order; a null
-    ``held_out`` counts as training; repeated rows are answered once each.
+    entropy lies below the runner-up's (0 to 1), and any ``carried`` columns of ``docs``
+    in the struct ``doc``.  A null text and one without any letter are ``und`` with
+    score 0, and so is every text if there is nothing to learn from.  Ties go to the
+    first language in alphabetical order; a null ``held_out`` counts as training;
+    repeated rows are answered once each.  Texts are read whole, however long; an empty
+    table gives no rows.
 
     With ``known_only``, a text is ``und`` too if it takes more phrases per byte than
     the winner's own characters in random order: it is noise or in no learnt language.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang",
-                       F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    samples = language_samples(rows.where(~F.col("held_out")))
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                       lettered.alias("lettered"), text_bytes().alias("text"),
+                       *([F.struct(*carried).alias("doc")] if carried else []))
+    samples = language_samples(docs.where(~F.coalesce(held_out, F.lit(False))))
     languages = sorted(samples)
     texts = tuple(samples[x] for x in languages)
     most = shuffled_phrases(texts) if known_only and languages else None
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return (rows.select("doc_id", "held_out", lettered.alias("lettered"), text_bytes().alias("text"))
-            .mapInArrow(_predict(languages, texts, most), _RESULT))
+    answer = StructType.fromDDL(_RESULT)
+    if carried:
+        answer = answer.add("doc", rows.schema["doc"].dataType)
+    return rows.mapInArrow(_predict(languages, texts, most), answer)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

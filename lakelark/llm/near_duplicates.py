@@ -2,7 +2,7 @@
 
 A document is the set of its distinct five-word shingles.  Its sketch holds, for
 each of ``REGISTERS`` hash functions, the smallest hash of any shingle on an
-exponential scale, cut to one byte.  Sketches of two texts merge to the sketch
+exponential scale, cut to two bytes.  Sketches of two texts merge to the sketch
 of their union by taking the greater register, and two registers are equal the
 more often the more alike the sets are.
 
@@ -37,10 +37,11 @@ from lakelark.sources.lake import read_table
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
-#: Registers, registers in a band, base of the exponential scale and its rate.
+#: Registers, registers in a band, base of the exponential scale and its rate.  The finer the
+#: scale, the fewer unrelated texts share a band by chance: at 1.001 about one pair in 10**17.
 REGISTERS = 126
 BAND = 6
-SCALE = 1.2
+SCALE = 1.001
 RATE = 20.0
 #: A pair is checked in full unless its estimated similarity is this many standard
 #: deviations of the estimate below the threshold.
@@ -61,7 +62,7 @@ _SKETCH = "doc_id long, n_shingles long, set_low long, set_high long, registers
 def registers_of(minima: np.ndarray) -> np.ndarray:
     """Register values of the smallest 64-bit hashes of a set."""
     smallest = -np.log1p(-(minima.astype(np.float64) + 1) / (2.0**64 + 2**12)) / RATE
-    return np.clip(np.floor(1 - np.log(smallest) / np.log(SCALE)), 0, 255).astype(np.uint8)
+    return np.clip(np.floor(1 - np.log(smallest) / np.log(SCALE)), 0, 2**16 - 1).astype("<u2")
 
 
 def distinct_shingles(shingles: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +80,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = (np.cumsum(counts) - counts)[full]
         minima = np.empty((REGISTERS, len(starts)), np.uint64)
         low, high = np.zeros((2, len(counts)), np.uint64)
-        registers = np.zeros((len(counts), REGISTERS), np.uint8)
+        registers = np.zeros((len(counts), REGISTERS), "<u2")
         if len(starts):
             scaled = np.empty_like(shingles)
             for j, factor in enumerate(_MULTIPLIERS):
@@ -129,9 +130,10 @@ def least_estimate(percent: int) -> float:
 
 def _plausible(least: float):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8)
+        for whole in batches:
+            for first in range(0, whole.num_rows, 1000):
+                batch = whole.slice(first, 1000)
+                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2")
                         .reshape(-1, REGISTERS) for c in ("registers_a", "registers_b"))
                 sizes = [batch.column(c).to_numpy() for c in ("n_a", "n_b")]
                 near = estimate_similarity(a, b, *sizes) >= least
@@ -284,12 +286,12 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, band: in
     gives an empty result.
 
     ``band`` registers make a band.  A lower ``percent`` needs shorter bands: two sets
-    just at the threshold share no band about once in 65,000 pairs with 6 registers at
-    85 % and with 5 at 80 %, but once in 1,500 with 6 at 80 %.
+    just at the threshold share no band about once in 20,000 pairs with 6 registers at
+    85 % and with 5 at 80 %, but once in 600 with 6 at 80 %.
     """
     spark = docs.sparkSession
     work = new_work_dir(spark, "near-duplicates")
-    docs = docs.where(F.col("doc_id").isNotNull())
+    docs = one_row_per_id(docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text"))
     sketches = stored(sketch_documents(docs), f"{work}/sketches")
     key = ["set_low", "set_high", "n_shingles"]
     full = sketches.where(F.col("n_shingles") > 0)
@@ -298,7 +300,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, band: in
                                           F.first("registers").alias("registers")), f"{work}/classes")
     bands = F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(REGISTERS // band - 1)),
-        lambda i: F.xxhash64(i, F.substring("registers", i * band + 1, F.lit(band)))))
+        lambda i: F.xxhash64(i, F.substring("registers", i * 2 * band + 1, F.lit(2 * band)))))
     entries = reps.select("doc_id", "copies", bands.alias("bucket"))
     leaders = (entries.groupBy("bucket")
                .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
@@ -343,8 +345,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, band: in
         components = stored(_components(reps, links.unionByName(more)), f"{work}/components")
 
     classes = reps.join(components, "doc_id").select(*key, "component_id")
-    ids = sketches.groupBy("doc_id").agg(F.max(F.struct("n_shingles", "set_low", "set_high")).alias("s"))
-    return (ids.select("doc_id", "s.*").join(classes, key, "left")
+    return (sketches.join(classes, key, "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 

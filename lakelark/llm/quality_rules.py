@@ -3,13 +3,15 @@
 Every text is measured: words, symbols, repeated lines, repeated passages.  For
 each language and source a mergeable quantile sketch of every measure is built,
 and a limit is set well beyond the sketch's upper quantiles, so that what is
-normal for source code, tables or verse is judged by its like.  Sources with few
-texts use the merged sketches of their language.  The limits are joined back to
-the texts, which are kept or rejected by them.
+normal for source code, tables or verse is judged by its like.  The fewer texts a
+source has, the more the merged sketches of its language count.  The limits are joined
+back to the texts, which are kept or rejected by them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,8 @@ MOST_REPEATED_PERCENT = 30
 #: Parts that a group's sketch is built in before they are merged, so that a source
 #: with most of the texts is spread over many tasks.
 SKETCH_PARTS = 32
-#: Sources with fewer texts than this take the limits of their language.
-LEAST_TEXTS = 200
+#: A source's language counts as much as this many texts of its own.
+LANGUAGE_TEXTS = 200
 #: A limit lies this many times the distance from median to upper quantile above the
 #: median, and at least ``SLACK`` above it.
 UPPER_QUANTILE = 0.75
@@ -69,13 +71,14 @@ def repeated_words(words: Column) -> Column:
                 .otherwise(again(h))).cast("long")
 
 
-def measure_texts(docs: DataFrame) -> DataFrame:
-    """doc_id, lang and source of each row with the counts that the rules use."""
+def measure_texts(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """doc_id, lang and source of each row with the counts that the rules use, and ``carried`` columns as ``doc``."""
     text = F.coalesce(F.col("text"), F.lit(""))
     words = F.array_remove(F.split(text, f"{BLANK}+"), "")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     measured = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), "lang", "source",
+        (F.struct(*carried) if carried else F.lit(None)).alias("doc"),
         _let(words, lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"),
             F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
@@ -87,7 +90,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
              ).alias("lines"))
     share = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
     return measured.select(
-        "doc_id", "lang", "source", "w.n_words", "w.word_chars", "n_symbols",
+        "doc_id", "lang", "source", *(["doc"] if carried else []), "w.n_words", "w.word_chars", "n_symbols",
         F.col("lines.again").alias("n_dup_lines"), "w.n_repeat_words",
         share(F.col("w.word_chars"), F.col("w.n_words")).alias("word_length"),
         share(F.col("n_symbols"), F.col("w.word_chars")).alias("symbol_share"),
@@ -108,29 +111,32 @@ def limits_by_source(measured: DataFrame) -> DataFrame:
         *[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in SLACK])
 
     def limit(m: str) -> Column:
-        own = F.when(F.col("n") >= LEAST_TEXTS, F.col(m)).otherwise(F.col(f"all_{m}"))
-        at = lambda rank: F.kll_sketch_get_quantile_double(own, F.lit(rank))
+        own = F.col("n") / (F.col("n") + LANGUAGE_TEXTS)
+        at = lambda rank: (own * F.kll_sketch_get_quantile_double(m, F.lit(rank))
+                           + (1 - own) * F.kll_sketch_get_quantile_double(f"all_{m}", F.lit(rank)))
         return at(0.5) + F.greatest((at(UPPER_QUANTILE) - at(0.5)) * SPREAD, F.lit(SLACK[m]))
 
     return (sketches.join(whole, F.col("lang").eqNullSafe(F.col("whole")))
             .select("lang", "source", *[limit(m).alias(f"most_{m}") for m in SLACK]))
 
 
-def judge_texts(docs: DataFrame) -> DataFrame:
+def judge_texts(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Measure every text of ``docs`` (doc_id, text, lang, source) and keep or reject it.
 
     Returns per row: doc_id, the counts n_words, word_chars, n_symbols, n_dup_lines
     and n_repeat_words, base_failed (fewer than 20 words, or over 30 % of them in
     repeated passages), kept, and over_limit, the measures above the limits of the
-    text's language and source.  A null text has no words and fails; null languages
+    text's language and source.  Any ``carried`` columns of ``docs`` follow in the struct
+    ``doc``.  A null text has no words and fails; null languages
     and sources are groups of their own; repeated rows are judged once each and
     count as often as they occur.  Texts that fail the base rules don't count
-    towards the limits.
+    towards the limits.  Texts are measured whole, however long; an empty table gives
+    no rows.
     """
     path = f"{new_work_dir(docs.sparkSession, 'quality-rules')}/measures"
     failed = ((F.col("n_words") < LEAST_WORDS)
               | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
-    measure_texts(docs).withColumn("base_failed", failed).write.parquet(path)
+    measure_texts(docs, carried).withColumn("base_failed", failed).write.parquet(path)
     measured = docs.sparkSession.read.parquet(path)
     limits = limits_by_source(measured.where("not base_failed")).withColumnsRenamed(
         {"lang": "its_lang", "source": "its_source"})
@@ -139,7 +145,7 @@ def judge_texts(docs: DataFrame) -> DataFrame:
     return (measured.join(limits, same, "left").withColumn("over_limit", over)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     "base_failed", (~F.col("base_failed") & (F.size("over_limit") == 0)).alias("kept"),
-                    "over_limit"))
+                    "over_limit", *(["doc"] if carried else [])))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

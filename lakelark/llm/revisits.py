@@ -26,7 +26,7 @@ OWN_HEADERS = ["connection", "content-encoding", "content-length", "content-rang
 def canonical_url(url: Column) -> Column:
     """A URL without scheme, ``www.``, default port, fragment, tracking and a last slash."""
     out = F.regexp_replace(F.trim(url), r"#.*$", "")
-    out = F.regexp_replace(out, r"(?i)([?&])(?:utm_[a-z]+|fbclid|gclid)=[^&]*(?:&|$)", "$1")
+    out = F.regexp_replace(out, r"(?i)([?&])(?:(?:utm_[a-z]+|fbclid|gclid)=[^&]*(?:&|$))+", "$1")
     out = F.regexp_replace(out, r"[?&]+$", "")
     host = F.lower(F.regexp_extract(out, r"^(?:[A-Za-z][A-Za-z0-9+.-]*://)?([^/?]*)", 1))
     rest = F.regexp_extract(out, r"^(?:[A-Za-z][A-Za-z0-9+.-]*://)?[^/?]*(.*)$", 1)
@@ -63,7 +63,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
 
     Other than for ``resolved``, the headers are the 304's own.  Of full responses
     captured at the same time the greatest record_id counts.  Repeated rows are
-    answered as often as they occur.
+    answered as often as they occur.  An empty table gives no rows.
     """
     path = new_work_dir(captures.sparkSession, "revisits")
     rows = captures.where("status in (200, 304)").select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import math
 import os
 import random
 
@@ -120,6 +121,14 @@ def test_pipeline_drops_copies_from_80_percent(spark):
     assert sorted(r.doc_id for r in left.collect()) == [90, 94, 124, 1090]
 
 
+def test_repeated_ids_count_once(spark):
+    text = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(2, text("b", 40)), (2, text("c", 60)), (3, text("b", 40)), (4, text("c", 60))]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    out = near_duplicates.near_duplicates(table).collect()
+    assert sorted((r.doc_id, r.component_id) for r in out) == [(2, 2), (3, 3), (4, 2)]
+
+
 def test_pipeline_keeps_one_row_of_each_id(spark):
     """Of a repeated id the row with most shingles stays, and only that row can have copies."""
     text = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
@@ -138,6 +147,20 @@ def test_quality_rules(docs, none):
     assert quality_rules.judge_texts(none).count() == 0
 
 
+def test_quality_limits_follow_exact_quantiles(spark):
+    """Two made-up sources of one language, small enough for sketches to be exact."""
+    rng = random.Random(6)
+    rows = [(i, "en", "ab"[i % 3 == 0], *(rng.random() for _ in quality_rules.SLACK)) for i in range(150)]
+    table = spark.createDataFrame(rows, ["doc_id", "lang", "source", *quality_rules.SLACK])
+    at = lambda values, rank: sorted(values)[max(math.ceil(rank * len(values)) - 1, 0)]
+    for found in quality_rules.limits_by_source(table).collect():
+        for i, (measure, slack) in enumerate(quality_rules.SLACK.items(), 3):
+            own, every = [r[i] for r in rows if r[2] == found.source], [r[i] for r in rows]
+            share = len(own) / (len(own) + quality_rules.LANGUAGE_TEXTS)
+            middle, upper = (share * at(own, q) + (1 - share) * at(every, q) for q in (0.5, 0.75))
+            assert found[f"most_{measure}"] == pytest.approx(middle + max(6 * (upper - middle), slack))
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame(url_filter.RULES, "host string, path string, verdict string")
     urls = ["https://A.Example.NET/en/x?q", "http://example.net/de/", "http://x.example.com/de/1", "ftp://w.org/fr/",
@@ -161,6 +184,29 @@ def test_revisits(spark):
     assert out[2].headers == {"etag": "W/1", "age": "9"}
 
 
+def test_revisits_ignore_tracking_and_match_brute_force(spark):
+    # Invented captures of few pages, so that a page's captures lie in several slices.
+    page = revisits.canonical_url(F.col("url"))
+    urls = ["http://a.org/x?utm_source=a&utm_medium=b", "http://a.org/x", "http://a.org/x?gclid=1&utm_a=2&q=1&fbclid=3",
+            "http://a.org/x?q=1"]
+    table = spark.createDataFrame([(u,) for u in urls], "url string").select(page.alias("page"))
+    assert [r.page for r in table.collect()] == ["a.org/x", "a.org/x", "a.org/x?q=1", "a.org/x?q=1"]
+
+    rng = random.Random(9)
+    rows = [(i, rng.choice(urls[:2] + ["b.org"]), rng.randrange(300), rng.choice([200, 304]), {"etag": rng.choice("12")})
+            for i in range(600)]
+    captures = spark.createDataFrame(rows, "record_id long, url string, at long, status int, headers map<string,string>")
+    found = revisits.resolve_revisits(captures.withColumn("captured_at", F.timestamp_seconds("at"))).collect()
+    assert len(found) == sum(r[3] == 304 for r in rows)
+    for r in found:
+        _, url, at, _, headers = rows[r.record_id]
+        earlier = [(t, i, h) for i, u, t, status, h in rows if status == 200 and t < at and u[-5:] == url[-5:]
+                   or status == 200 and t < at and "a.org" in u and "a.org" in url]
+        latest = max(earlier, key=lambda x: x[:2], default=None)
+        assert r.refers_to == (latest and latest[1])
+        assert r.outcome == ("missing" if not latest else "resolved" if latest[2] == headers else "changed")
+
+
 def test_token_files_round_trip(docs, none, spark, tmp_path):
     name = token_files.TOKENIZER
     token_files.write_token_files(docs, os.path.join(os.environ["TOKENIZER_DIR"], name), f"{tmp_path}/ids")
@@ -213,3 +259,23 @@ def test_benchmark_items_are_found(docs, none, spark):
     assert sorted((r.doc_id, r.item_id, r.similarity) for r in out) == [(3, 3, 1.0), (4, 3, 1.0), (11, 1, 1.0)]
     assert contamination.find_benchmark_items(none, items).count() == 0
     assert contamination.find_benchmark_items(docs, items.limit(0)).count() == 0
+
+
+def test_whole_pipeline(spark, tmp_path):
+    """Invented texts of two languages with a copy, an edited copy, a leaked item, noise, and odd rows."""
+    rng = random.Random(11)
+    word = lambda letters: "".join(rng.choice(letters) for _ in range(rng.randint(3, 8)))
+    languages = [[word(letters) for _ in range(300)] for letters in ("aeklmnst", "oubrstzi")]
+    text = lambda i, n=60: " ".join(rng.choice(languages[i % 2]) for _ in range(n))
+    rows = [(i, text(i), "ab"[i % 2], "web") for i in range(60)]
+    item = text(0, 30)
+    odd = [(100, rows[0][1], None, "web"), (101, rows[1][1] + " " + text(1, 2), None, None), (102, f"{text(0)} {item} {text(0)}", None, "web"),
+           (103, None, "a", "web"), (104, "", None, None), (105, "12 34 " * 20, None, "web"), (106, text(0, 5000), "a", "web"),
+           (107, "same words again and again in one text " * 10, "a", "web"), rows[3], (None, text(1), "b", "web")]
+    columns = "doc_id long, text string, lang string, source string"
+    table = spark.createDataFrame([(*r, len(r[1] or ""), 1, 0.5) for r in rows + odd], columns + ", n_chars long, piece int, score double")
+    table.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item), (2, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in packed} == {*range(60), 106, None}
+    assert sum(r.piece == 0 for r in packed) == 62
