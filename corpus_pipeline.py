@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, root) and returns a table; what it returns is written
-before the next stage reads it.  Stages drop whole documents by doc_id, so all rows
-that share the id of a rejected one go with it, and rows without an id stay.
+before the next stage reads it.  Languages and quality are judged row by row.  The stages
+after them drop documents by doc_id, and rows without an id pass them.  Empty and null
+texts have no language and go first; an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -28,17 +29,21 @@ COPY_BAND = 5
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rejected ids, which are stored first: Spark sees their size and spares
+    the documents a shuffle while the ids are few."""
+    ids = stored(rejected.select("doc_id").distinct(), new_work_dir(docs.sparkSession, "rejected"))
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach; noise and texts without letters go."""
-    return _without(docs, identify_languages(docs, F.lit(False), known_only=True).where("lang_pred = 'und'"))
+    judged = identify_languages(docs, F.lit(False), known_only=True, carried=docs.columns)
+    return judged.where("lang_pred <> 'und'").select("doc.*")
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents within the limits of their language and source."""
-    return _without(docs, judge_texts(docs).where("not kept"))
+    return judge_texts(docs, docs.columns).where("kept").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
