@@ -34,7 +34,7 @@ from lakelark.sources.lake import read_table
 #: as it has met a new one.
 BACKOFF = 100.0
 #: Bytes of text in a chunk, about; a worker holds one chunk at a time.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 
 _END = np.uint64(0xE7D)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -46,13 +46,15 @@ _SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_to
            "base_score double, score double")
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """64-bit numbers by byte position, which leaves long runs of zeros to compress."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit numbers by byte position, compressed, after their number."""
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = pa.decompress(data[8:], 8 * int.from_bytes(data[:8], "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
 
 def _letter_pairs(column: pa.Array) -> np.ndarray:
@@ -121,7 +123,8 @@ class _Runs:
     """The distinct runs of words of a chunk, where each occurs, and how often in training."""
 
     def __init__(self, hashes: np.ndarray, train: np.ndarray):
-        self.grams, self.place = np.unique(hashes, return_inverse=True)
+        self.grams, place = np.unique(hashes, return_inverse=True)
+        self.place = place.astype(np.int32)
         self.counts = np.bincount(self.place, train, len(self.grams)).astype(np.uint64)
 
 
@@ -162,8 +165,8 @@ def _question(chunk: int, ranges: int, grams: np.ndarray, counts: np.ndarray) ->
     cuts = [*np.searchsorted(grams, edges), len(grams)]
     parts = [slice(a, b) for a, b in zip(cuts, cuts[1:])]
     return pa.table({"chunk": pa.array([chunk] * ranges, pa.int32()), "range": pa.array(range(ranges), pa.int32()),
-                     "grams": pa.array([_planes(np.diff(grams[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
-                     "counts": pa.array([_planes(counts[p]) for p in parts], pa.binary())})
+                     "grams": pa.array([_packed(np.diff(grams[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
+                     "counts": pa.array([_packed(counts[p]) for p in parts], pa.binary())})
 
 
 def _tell(table: pa.Table) -> pa.Table:
@@ -171,14 +174,14 @@ def _tell(table: pa.Table) -> pa.Table:
 
     An answer is twice the count, plus one if several chunks asked.
     """
-    asked = [np.cumsum(_from_planes(g), dtype=np.uint64) for g in table.column("grams").to_pylist()]
-    counts = [_from_planes(c) for c in table.column("counts").to_pylist()]
+    asked = [np.cumsum(_unpacked(g), dtype=np.uint64) for g in table.column("grams").to_pylist()]
+    counts = [_unpacked(c) for c in table.column("counts").to_pylist()]
     grams, place = np.unique(np.concatenate(asked), return_inverse=True)
     totals = np.bincount(place, np.concatenate(counts), len(grams)).astype(np.uint64)
     types = int(((grams & np.uint64(1) == 0) & (totals > 0)).sum())
     answers = (totals << np.uint64(1) | (np.bincount(place, minlength=len(grams)) > 1))[place]
     return pa.table({"chunk": table.column("chunk"), "range": table.column("range"),
-                     "counts": pa.array([_planes(a) for a in np.split(answers, np.cumsum([len(g) for g in asked])[:-1])],
+                     "counts": pa.array([_packed(a) for a in np.split(answers, np.cumsum([len(g) for g in asked])[:-1])],
                                         pa.binary()),
                      "types": pa.array([types] * table.num_rows)})
 
@@ -186,7 +189,7 @@ def _tell(table: pa.Table) -> pa.Table:
 def _answers(told: pa.Table, long: bool) -> tuple[np.ndarray, np.ndarray]:
     """Counts over all chunks, and whether other chunks have the run too."""
     rows = told.filter(pc.equal(told.column("long"), long)).sort_by("range")
-    found = np.concatenate([_from_planes(c) for c in rows.column("counts").to_pylist()])
+    found = np.concatenate([_unpacked(c) for c in rows.column("counts").to_pylist()])
     return found >> np.uint64(1), found & np.uint64(1) == 1
 
 
@@ -266,8 +269,10 @@ def score_texts(docs: DataFrame, held_out: Column, backoff: float = BACKOFF, chu
     single words) and score (log10 probability by the automaton).  A null text is
     empty and has its end mark only; a null ``held_out`` counts as training;
     repeated rows are scored, and counted, as often as they occur.  An empty table
-    gives no rows.  A text is read whole; one longer than ``chunk_bytes`` fills a chunk
-    by itself.
+    gives no rows.  A text is read whole, however long.
+
+    A worker needs some 40 times ``chunk_bytes`` of memory.  All chunks exchange counts with
+    all hash ranges, so for many terabytes set it as high as the workers' memory allows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                         F.coalesce(held_out, F.lit(False)).alias("held_out"), text_bytes().alias("text"))
