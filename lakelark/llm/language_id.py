@@ -12,7 +12,7 @@ All texts of a batch are parsed side by side, one byte of each per step.
 from __future__ import annotations
 
 import random
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -138,11 +138,13 @@ def shuffled_phrases(samples: tuple[bytes, ...]) -> np.ndarray:
     return phrases / np.array([max(len(m), 1) for m in mixed])
 
 
-def _predict(languages: list[str], samples: tuple[bytes, ...], most: np.ndarray | None):
+def _predict(languages: list[str], samples: tuple[bytes, ...], most: np.ndarray | None, columns: list[str]):
     bits = np.log2([max(len(s), 2) for s in samples])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
+            read = batch.column("text")
+            batch = batch.set_column(batch.schema.get_field_index("text"), "text", read.fill_null("").cast(pa.binary()))
             lettered = batch.column("lettered").to_numpy(zero_copy_only=False)
             if languages:
                 phrases = count_phrases(batch.column("text"), samples)
@@ -162,8 +164,9 @@ def _predict(languages: list[str], samples: tuple[bytes, ...], most: np.ndarray
                 names, lead = ["und"] * len(lettered), np.zeros(len(lettered))
             answer = {"doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"),
                       "lang_pred": pa.array(names, pa.string()), "score": pa.array(lead)}
-            if "doc" in batch.schema.names:
-                answer["doc"] = batch.column("doc")
+            if columns:
+                doc = batch.column("doc")
+                answer["doc"] = pa.StructArray.from_arrays([read if c == "text" else doc.field(c) for c in columns], columns)
             yield pa.RecordBatch.from_pydict(answer)
     return predict
 
@@ -188,13 +191,13 @@ def language_samples(labelled: DataFrame) -> dict[str, bytes]:
 
 
 def identify_languages(docs: DataFrame, held_out: Column, known_only: bool = False,
-                       carried: Sequence[str] = ()) -> DataFrame:
+                       whole_rows: bool = False) -> DataFrame:
     """Predict the language of every text of ``docs`` (doc_id, text, lang).
 
     Learns from rows that are not held out and have a ``lang``.  Returns per row:
     doc_id, held_out, lang_pred and score, the share by which the winner's cross
-    entropy lies below the runner-up's (0 to 1), and any ``carried`` columns of ``docs``
-    in the struct ``doc``.  A null text and one without any letter are ``und`` with
+    entropy lies below the runner-up's (0 to 1); with ``whole_rows`` the row of ``docs``
+    follows as the struct ``doc``.  A null text and one without any letter are ``und`` with
     score 0, and so is every text if there is nothing to learn from.  Ties go to the
     first language in alphabetical order; a null ``held_out`` counts as training;
     repeated rows are answered once each.  Texts are read whole, however long; an empty
@@ -205,16 +208,16 @@ def identify_languages(docs: DataFrame, held_out: Column, known_only: bool = Fal
     """
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
-                       lettered.alias("lettered"), text_bytes().alias("text"),
-                       *([F.struct(*carried).alias("doc")] if carried else []))
+                       lettered.alias("lettered"), F.col("text").cast("string").alias("text"),
+                       *([F.struct(*[c for c in docs.columns if c != "text"]).alias("doc")] if whole_rows else []))
     samples = language_samples(docs.where(~F.coalesce(held_out, F.lit(False))))
     languages = sorted(samples)
     texts = tuple(samples[x] for x in languages)
     most = shuffled_phrases(texts) if known_only and languages else None
     answer = StructType.fromDDL(_RESULT)
-    if carried:
-        answer = answer.add("doc", rows.schema["doc"].dataType)
-    return rows.mapInArrow(_predict(languages, texts, most), answer)
+    if whole_rows:
+        answer = answer.add("doc", docs.schema)
+    return rows.mapInArrow(_predict(languages, texts, most, docs.columns if whole_rows else []), answer)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -62,7 +62,10 @@ def text_bytes(column: str = "text") -> Column:
 
 def pieces(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``limit`` bytes of text, or one row."""
+    """Cut batches so that each holds about ``limit`` bytes of text, or one row.
+
+    Workers live on after a task, so what its batches took is given back at the end.
+    """
     for batch in batches:
         sizes = np.cumsum(np.diff(_offsets(batch.column(column))))
         start = 0
@@ -71,6 +74,8 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text",
             end = max(start + 1, int(np.searchsorted(sizes, before + limit, "right")))
             yield batch.slice(start, end - start)
             start = end
+    batch = None
+    pa.default_memory_pool().release_unused()
 
 
 def _offsets(column: pa.Array) -> np.ndarray:
