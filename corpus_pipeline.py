@@ -37,7 +37,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach; noise and texts without letters go."""
-    judged = identify_languages(docs, F.lit(False), known_only=True, carried=docs.columns)
+    judged = identify_languages(docs, F.lit(False), known_only=True, whole_rows=True)
     return judged.where("lang_pred <> 'und'").select("doc.*")
 
 
