@@ -33,6 +33,17 @@ def plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_landed_rows_are_not_shuffled_to_find_pending_batches(spark):
+    """One batch can hold nearly all rows, and dealt out by batch they would meet in one task."""
+    wh = Warehouse(spark, new_work_dir(spark, "test_wh"))
+    landed = spark.createDataFrame([sale(batch=b, day=b + 1) for b in range(3)], SALES_DDL)
+    first = ld.sales_fact(wh).pending(landed)
+    assert first.count() == 3 and "Exchange hashpartitioning" not in plan(first)
+    ld.load_fact(landed.where("batch_id < 2"), wh)
+    later = ld.sales_fact(wh).pending(landed)
+    assert [r.batch_id for r in later.collect()] == [2] and "Exchange hashpartitioning" not in plan(later)
+
+
 def test_a_stream_spreads_its_state_over_the_cores(spark):
     """A made-up page; the session's own number of partitions is larger, and stays as it was."""
     work, key = new_work_dir(spark, "test_stream"), "spark.sql.shuffle.partitions"
