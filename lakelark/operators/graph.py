@@ -16,7 +16,8 @@ work on the bipartite incidence (cart, product):
 
 Each iteration is a pair of aggregations keyed by cart and by product;
 partial aggregation bounds what a huge cart ships.  The state is
-checkpointed every iteration to cut lineage.
+checkpointed every iteration to cut lineage.  Its joins are merge joins:
+broadcasting labels or ranks would send them through the driver each time.
 """
 
 from __future__ import annotations
@@ -47,21 +48,21 @@ def connected_components(inc: DataFrame, group: str = "cart_id",
     # Labels only ever decrease and stay within their component, so the loop
     # ends; each round either lowers some label or stops.
     while True:
-        per_group = (inc.join(labels, node).groupBy(group)
+        per_group = (inc.join(labels.hint("merge"), node).groupBy(group)
                      .agg(F.min("label").alias("group_label")))
-        hooked = (inc.join(per_group, group).groupBy(node)
+        hooked = (inc.join(per_group.hint("merge"), group).groupBy(node)
                   .agg(F.min("group_label").alias("label")))
         parent = hooked.select(F.col(node).alias("label"), F.col("label").alias("grand"))
-        new = (hooked.join(parent, "label", "left")
+        new = (hooked.join(parent.hint("merge"), "label", "left")
                .select(node, F.least("label", F.coalesce("grand", "label")).alias("label"))
                .transform(checkpointed))
-        changed = (new.join(labels.withColumnRenamed("label", "old"), node)
+        changed = (new.join(labels.withColumnRenamed("label", "old").hint("merge"), node)
                    .where(F.col("label") < F.col("old")).limit(1).count())
         labels = new
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
+    return labels.join(sizes.hint("merge"), "label").select(
         node, F.col("label").alias("component_id"), "component_size")
 
 
@@ -74,7 +75,7 @@ def weighted_pagerank(inc: DataFrame, group: str = "cart_id", node: str = "produ
     """
     inc = inc.transform(checkpointed)
     sizes = inc.groupBy(group).agg(F.count(F.lit(1)).alias("size"))
-    nodes = (inc.join(sizes, group).groupBy(node)
+    nodes = (inc.join(sizes.hint("merge"), group).groupBy(node)
              .agg(F.count(F.lit(1)).alias("k"), F.sum(F.col("size") - 1).alias("w_out"))
              .transform(checkpointed))
     n = nodes.count()
@@ -85,10 +86,10 @@ def weighted_pagerank(inc: DataFrame, group: str = "cart_id", node: str = "produ
     for _ in range(MAX_RANK_ROUNDS):
         share = F.when(F.col("w_out") > 0, F.col("rank") / F.col("w_out")).otherwise(0.0)
         x = ranks.withColumn("x", share)
-        cart_sum = (inc.join(x.select(node, "x"), node).groupBy(group)
+        cart_sum = (inc.join(x.select(node, "x").hint("merge"), node).groupBy(group)
                     .agg(F.sum("x").alias("s")))
-        inflow = (inc.join(cart_sum, group).groupBy(node).agg(F.sum("s").alias("sum_s")))
-        new = (x.join(inflow, node, "left")
+        inflow = (inc.join(cart_sum.hint("merge"), group).groupBy(node).agg(F.sum("s").alias("sum_s")))
+        new = (x.join(inflow.hint("merge"), node, "left")
                .select(node, "k", "w_out", "rank",
                        (F.lit(base) + damping * (F.coalesce("sum_s", F.lit(0.0))
                                                  - F.col("k") * F.col("x") + dangling / n))

@@ -44,6 +44,17 @@ def test_landed_rows_are_not_shuffled_to_find_pending_batches(spark):
     assert [r.batch_id for r in later.collect()] == [2] and "Exchange hashpartitioning" not in plan(later)
 
 
+def test_ranks_and_labels_do_not_pass_through_the_driver(spark, monkeypatch):
+    plans, keep = [], graph.checkpointed
+    monkeypatch.setattr(graph, "checkpointed", lambda df: (keep(df), plans.append(plan(df)))[0])
+    inc = spark.createDataFrame([(1, 1), (1, 2), (2, 2), (2, 3), (3, 9)], "cart_id long, product_id long")
+    ranks = {r.product_id: r.rank for r in graph.weighted_pagerank(inc).collect()}
+    assert abs(sum(ranks.values()) - 1) < 1e-9 and max(ranks, key=ranks.get) == 2
+    parts = {r.product_id: (r.component_id, r.component_size) for r in graph.connected_components(inc).collect()}
+    assert parts == {1: (1, 3), 2: (1, 3), 3: (1, 3), 9: (9, 1)}
+    assert "SortMergeJoin" in "".join(plans) and "BroadcastHashJoin" not in "".join(plans)
+
+
 def test_a_stream_spreads_its_state_over_the_cores(spark):
     """A made-up page; the session's own number of partitions is larger, and stays as it was."""
     work, key = new_work_dir(spark, "test_stream"), "spark.sql.shuffle.partitions"
