@@ -24,6 +24,15 @@ def _sales(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sh_sales")
 
 
+def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt out by ``keys`` that hardly ever repeat, before they are grouped by them.
+
+    Grouping them where they are read would hold nearly every row of a file's part in memory and
+    combine none.  The stated number of partitions keeps Spark from merging them into larger ones.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def revenue_by_channel_year(spark: SparkSession, root: str) -> DataFrame:
     """Amount sold and rows per channel description and calendar year."""
     per_key = (_sales(spark, root)
@@ -56,13 +65,21 @@ def monthly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
     """Per customer id: rows, spend, first and last sale, distinct products and days."""
-    return (_sales(spark, root).groupBy("cust_id")
-            .agg(F.count(F.lit(1)).alias("sales_rows"),
-                 exact_sum("amount_sold").alias("total_sold"),
-                 F.min("time_id").alias("first_sale"),
-                 F.max("time_id").alias("last_sale"),
-                 F.countDistinct("prod_id").alias("distinct_products"),
-                 F.countDistinct("time_id").alias("active_days")))
+    sales = _sales(spark, root)
+    totals = (sales.groupBy("cust_id")
+              .agg(F.count(F.lit(1)).alias("sales_rows"),
+                   exact_sum("amount_sold").alias("total_sold"),
+                   F.min("time_id").alias("first_sale"),
+                   F.max("time_id").alias("last_sale")))
+
+    def distinct(key: str, name: str) -> DataFrame:
+        pairs = _dealt(sales.select("cust_id", key), "cust_id", key).distinct()
+        return pairs.groupBy("cust_id").agg(F.count(key).alias(name))
+
+    # A row of totals and two of counts for each customer, a null id included.
+    parts = (totals.unionByName(distinct("prod_id", "distinct_products"), allowMissingColumns=True)
+             .unionByName(distinct("time_id", "active_days"), allowMissingColumns=True))
+    return parts.groupBy("cust_id").agg(*[F.max(c).alias(c) for c in parts.columns if c != "cust_id"])
 
 
 def top_products_per_category(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
