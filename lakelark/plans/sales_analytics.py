@@ -122,7 +122,7 @@ def channel_year_over_year(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Landed rows that occur more than once, identical in all nine columns."""
-    return (_sales(spark, root).groupBy(*SALES_KEY_COLUMNS)
+    return (_dealt(_sales(spark, root), *SALES_KEY_COLUMNS).groupBy(*SALES_KEY_COLUMNS)
             .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 

@@ -44,6 +44,22 @@ def test_landed_rows_are_not_shuffled_to_find_pending_batches(spark):
     assert [r.batch_id for r in later.collect()] == [2] and "Exchange hashpartitioning" not in plan(later)
 
 
+def test_rows_that_hardly_repeat_are_dealt_out_before_they_are_grouped(spark):
+    root = new_work_dir(spark, "test_sales")
+    rows = [sale(), sale(), sale(prod=2, day=2), sale(prod=None, cust=None), sale(prod=3, cust=None, day=None), sale(cust=5, day=None)]
+    spark.createDataFrame(rows, SALES_DDL).write.parquet(f"{root}/sh_sales.parquet")
+    value = sales_analytics.customer_lifetime_value(spark, root)
+    found = {r.cust_id: (r.sales_rows, r.total_sold, r.first_sale, r.last_sale, r.distinct_products, r.active_days)
+             for r in value.collect()}
+    day = lambda n: dt.datetime(2024, 1, n)
+    assert found == {1: (3, Decimal("7.50"), day(1), day(2), 2, 2), None: (2, Decimal("5.00"), day(1), day(1), 1, 1),
+                     5: (1, Decimal("2.50"), None, None, 1, 0)}
+    copies = sales_analytics.sales_exact_duplicates(spark, root)
+    assert [(r.prod_id, r.copies) for r in copies.collect()] == [(1, 2)]
+    assert "Expand" not in plan(value)
+    assert "REPARTITION_BY_NUM" in plan(value) and "REPARTITION_BY_NUM" in plan(copies)
+
+
 def test_ranks_and_labels_do_not_pass_through_the_driver(spark, monkeypatch):
     plans, keep = [], graph.checkpointed
     monkeypatch.setattr(graph, "checkpointed", lambda df: (keep(df), plans.append(plan(df)))[0])
