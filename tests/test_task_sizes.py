@@ -44,6 +44,21 @@ def test_landed_rows_are_not_shuffled_to_find_pending_batches(spark):
     assert [r.batch_id for r in later.collect()] == [2] and "Exchange hashpartitioning" not in plan(later)
 
 
+def test_a_constant_partition_needs_no_sort(spark, monkeypatch):
+    """Spark leaves out the sort by partition if the constants stand above all else in the plan."""
+    frames, write = [], type(spark.range(1)).write.fget
+    monkeypatch.setattr(type(spark.range(1)), "write", property(lambda df: frames.append(df) or write(df)))
+    rows = spark.createDataFrame([sale()], SALES_DDL).drop("batch_id", "snapshot_date")
+    lake = Lake(spark, new_work_dir(spark, "test_lake"), new=True)
+    assert lake.write_batch(rows, "sales", 3, dt.date(2024, 1, 31), "time_id") == {"rows": 1, "max_time": dt.datetime(2024, 1, 1)}
+    assert lake.write_snapshot(rows, "days", dt.date(2024, 1, 31)) == 1
+    wh = Warehouse(spark, new_work_dir(spark, "test_wh"))
+    assert wh.append("main", "t", rows, partition={"load_id": "a"}) == 1
+    assert [r.load_id for r in wh.table("main", "t").collect()] == ["a"]
+    tops = [df._jdf.queryExecution().optimizedPlan().nodeName() for df in frames]
+    assert tops == ["Project"] * 3
+
+
 def test_rows_that_hardly_repeat_are_dealt_out_before_they_are_grouped(spark):
     root = new_work_dir(spark, "test_sales")
     rows = [sale(), sale(), sale(prod=2, day=2), sale(prod=None, cust=None), sale(prod=3, cust=None, day=None), sale(cust=5, day=None)]
