@@ -8,12 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakelark.functions.dates import utc_instant
 from lakelark.functions.money import exact_sum
+from lakelark.streaming.starting import own_session, start_with, state_settings
 
 # Late rows: a row older than the greatest time of earlier batches minus this
 # delay is dropped.  Spark drops rows at or below its watermark, kept in
 # milliseconds, so one millisecond more keeps rows exactly at the boundary.
 LATE_DELAY = "3 days 1 millisecond"
 
+#: Batches that a task appends to side by side.  Only a task that meets more of them in one
+#: micro-batch has to sort its rows by batch.
+OPEN_BATCHES = 4
+
 
 def sales_stream(spark: SparkSession, landing_dir: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -35,7 +40,8 @@ def start_append(spark: SparkSession, landing_dir: str, target_dir: str, checkpo
     The file sink commits each micro-batch through its metadata log together
     with the checkpoint, so a restart neither loses nor repeats a batch.
     """
-    writer = (sales_stream(spark, landing_dir, schema, max_files_per_trigger)
+    session = own_session(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_BATCHES)})
+    writer = (sales_stream(session, landing_dir, schema, max_files_per_trigger)
               .writeStream.format("parquet")
               .option("checkpointLocation", checkpoint_dir)
               .partitionBy("batch_id").outputMode("append"))
@@ -74,7 +80,7 @@ def start_daily_revenue(spark: SparkSession, landing_dir: str, updates_dir: str,
     writer = (per_time.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir).foreachBatch(write_updates))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_with(spark, writer, state_settings(spark))
 
 
 def read_daily_revenue(spark: SparkSession, updates_dir: str) -> DataFrame:

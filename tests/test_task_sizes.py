@@ -102,3 +102,14 @@ def test_a_stream_spreads_its_state_over_the_cores(spark):
     finally:
         spark.conf.set(key, former)
     assert {s["numShufflePartitions"] for p in query.recentProgress for s in p["stateOperators"]} == {cores}
+
+
+def test_appended_batches_are_not_sorted(spark):
+    """Files begin in the order in which their batches arrive, not in that of the batch ids."""
+    work = new_work_dir(spark, "test_append")
+    rows = spark.createDataFrame([sale(batch=2), sale(batch=1), sale(batch=2)], SALES_DDL).coalesce(1)
+    rows.write.parquet(f"{work}/landing")
+    streams.start_append(spark, f"{work}/landing", f"{work}/target", f"{work}/checkpoint", rows.schema).awaitTermination()
+    log = Path(f"{work}/target/_spark_metadata/0".removeprefix("file:")).read_text().splitlines()[1:]
+    assert [json.loads(line)["path"].split("batch_id=")[1][0] for line in log] == ["2", "1"]
+    assert sorted(r.batch_id for r in streams.read_appended(spark, f"{work}/target").collect()) == [1, 2, 2]
