@@ -4,6 +4,9 @@ Each stage takes (spark, docs, root) and returns a table; what it returns is wri
 before the next stage reads it.  Languages and quality are judged row by row.  The stages
 after them drop documents by doc_id, and rows without an id pass them.  Empty and null
 texts have no language and go first; an empty table stays empty.
+
+Stages that read texts in Python lower the session's number of rows in an Arrow batch to
+``BATCH_ROWS``.  It stays so, as Spark reads it when a stage's result is written.
 """
 
 from __future__ import annotations
@@ -27,6 +30,17 @@ from lakelark.sources.lake import read_table
 COPY_PERCENT = 80
 COPY_BAND = 5
 
+#: Rows that go to Python at once.  Spark's default of 10,000 whole texts takes tens of MB
+#: several times over in each task, on both sides, and executors keep much of it.
+BATCH_ROWS = 1000
+
+
+def _send_few_rows(spark: SparkSession) -> None:
+    """Send at most ``BATCH_ROWS`` rows to Python at once; a smaller limit of the session stays."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
+        spark.conf.set(key, str(BATCH_ROWS))
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the rejected ids, which are stored first: Spark sees their size and spares
@@ -37,6 +51,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach; noise and texts without letters go."""
+    _send_few_rows(spark)
     judged = identify_languages(docs, F.lit(False), known_only=True, whole_rows=True)
     return judged.where("lang_pred <> 'und'").select("doc.*")
 
@@ -48,17 +63,20 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one row of each doc_id."""
+    _send_few_rows(spark)
     docs = one_row_per_id(docs)
     return _without(docs, near_duplicates(docs, COPY_PERCENT, COPY_BAND).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents that hold no item of the benchmark."""
+    _send_few_rows(spark)
     return _without(docs, find_benchmark_items(docs, read_table(spark, root, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pack what is left; ``TOKENIZER_DIR`` names the tokenizer's folder."""
+    _send_few_rows(spark)
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
 
 

@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -279,3 +280,18 @@ def test_whole_pipeline(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == {*range(60), 106, None}
     assert sum(r.piece == 0 for r in packed) == 62
+
+
+def test_stages_send_few_rows_to_python_at_once(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    former = spark.conf.get(key)
+    table = spark.range(0, 2500, 1, 1).selectExpr("id AS doc_id", "'some words' AS text", "'a' AS lang", "'web' AS source")
+    sizes = lambda: [r.n for r in table.mapInArrow(
+        lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n long").collect()]
+    try:
+        for limit, most in (("10000", 1000), ("0", 1000), ("700", 700)):
+            spark.conf.set(key, limit)
+            corpus_pipeline.drop_unknown_languages(spark, table, "")
+            assert max(sizes()) == most and sum(sizes()) == 2500
+    finally:
+        spark.conf.set(key, former)
