@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +30,10 @@ SAMPLE_STRETCHES = 24
 SAMPLE_BYTES = 2048
 #: Texts are parsed in stretches of this many bytes; each starts a new phrase.
 STRETCH = 1024
+#: States whose parsing steps are worked out at once.
+TABLE_STATES = 4096
+
+Parser = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 _RESULT = "doc_id long, held_out boolean, lang_pred string, score double"
 
@@ -48,62 +51,67 @@ def byte_classes(samples: list[bytes]) -> np.ndarray:
     return classes
 
 
-def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
-    """Arcs of each state of the smallest automaton that accepts all substrings."""
-    arcs, link, length, last = [{}], [-1], [0], 0
+def suffix_automaton(symbols: list[int], arcs: memoryview, width: int) -> int:
+    """Build the smallest automaton that accepts all substrings, and return its number of states.
+
+    ``arcs`` has ``width`` entries for each state, all 0 at first; the entry of a symbol is
+    set to the state that it leads to.  No arc leads back to state 0, the root.
+    """
+    link, length, last = [-1], [0], 0
     for c in symbols:
-        new = len(arcs)
-        arcs.append({})
+        new = len(link)
         link.append(0)
         length.append(length[last] + 1)
         p = last
-        while p >= 0 and c not in arcs[p]:
-            arcs[p][c] = new
+        while p >= 0 and not arcs[p * width + c]:
+            arcs[p * width + c] = new
             p = link[p]
         if p >= 0:
-            q = arcs[p][c]
+            q = arcs[p * width + c]
             if length[q] == length[p] + 1:
                 link[new] = q
             else:
-                copy = len(arcs)
-                arcs.append(dict(arcs[q]))
+                copy = len(link)
+                arcs[copy * width:(copy + 1) * width] = arcs[q * width:(q + 1) * width]
                 link.append(link[q])
                 length.append(length[p] + 1)
                 link[q] = link[new] = copy
-                while p >= 0 and arcs[p].get(c) == q:
-                    arcs[p][c] = copy
+                while p >= 0 and arcs[p * width + c] == q:
+                    arcs[p * width + c] = copy
                     p = link[p]
         last = new
-    return arcs
+    return len(link)
 
 
-@lru_cache(maxsize=1)
-def parser(samples: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def parser(samples: tuple[bytes, ...]) -> Parser:
     """Byte classes, one table of all languages' parsing steps, and each root in it.
 
     An entry holds twice the row offset of the next state, plus one if the step
     ends a phrase.  A byte that ends a phrase starts the next one.
+
+    The automata are built in the table itself, as every task holds one.  Room for the
+    most states they can have only takes memory where it is written.
     """
     classes = byte_classes(list(samples))
     width = int(classes.max()) + 1
-    tables, roots, offset = [], [], 0
+    most = sum(2 * len(sample) + 1 for sample in samples) * width
+    table = np.zeros(most, np.int32 if 2 * most < 2**31 else np.int64)
+    roots, offset = [], 0
     for sample in samples:
-        arcs = suffix_automaton(classes[np.frombuffer(sample, np.uint8)].tolist())
+        states = suffix_automaton(classes[np.frombuffer(sample, np.uint8)].tolist(), memoryview(table)[offset:], width)
+        restart = (offset + table[offset:offset + width].astype(np.int64) * width) * 2 + 1
         roots.append(offset)
-        restart = np.array([(offset + arcs[0].get(c, 0) * width) * 2 + 1 for c in range(width)])
-        table = np.tile(restart, (len(arcs), 1))
-        for state, out in enumerate(arcs):
-            for c, to in out.items():
-                table[state, c] = (offset + to * width) * 2
-        tables.append(table.ravel())
-        offset += table.size
-    table = np.concatenate(tables)
-    return classes, table.astype(np.int32) if 2 * offset < 2**31 else table, np.array(roots)
-
-
-def count_phrases(column: pa.Array, samples: tuple[bytes, ...]) -> np.ndarray:
-    """Phrases of each text (row) by each sample (column)."""
-    classes, table, roots = parser(samples)
+        end = offset + states * width
+        for first in range(offset, end, TABLE_STATES * width):
+            rows = table[first:min(first + TABLE_STATES * width, end)].reshape(-1, width)
+            rows[:] = np.where(rows == 0, restart, (offset + rows.astype(np.int64) * width) * 2)
+        offset = end
+    return classes, table[:offset], np.array(roots)
+
+
+def count_phrases(column: pa.Array, steps: Parser) -> np.ndarray:
+    """Phrases of each text (row) by each sample (column) of a parser."""
+    classes, table, roots = steps
     data, offsets = flat_bytes(column)
     sizes = np.diff(offsets)
     stretches = -(-sizes // STRETCH)
@@ -113,7 +121,7 @@ def count_phrases(column: pa.Array, samples: tuple[bytes, ...]) -> np.ndarray:
     length = np.minimum(STRETCH, offsets[row + 1] - start)
     order = np.argsort(-length, kind="stable")
     row, start, length = row[order], start[order], length[order]
-    phrases = np.ones((len(row), len(samples)), np.int64)
+    phrases = np.ones((len(row), len(roots)), np.int64)
     state = np.tile(roots, (len(row), 1))
     symbols = classes[data]
     running = np.searchsorted(-length, -np.arange(STRETCH), "left")
@@ -122,7 +130,7 @@ def count_phrases(column: pa.Array, samples: tuple[bytes, ...]) -> np.ndarray:
         entry = table[state[:n] + symbols[start[:n] + step][:, None]]
         phrases[:n] += entry & 1
         state[:n] = entry >> 1
-    total = np.zeros((len(sizes), len(samples)), np.int64)
+    total = np.zeros((len(sizes), len(roots)), np.int64)
     np.add.at(total, row, phrases)
     return total
 
@@ -134,7 +142,7 @@ def shuffled_phrases(samples: tuple[bytes, ...]) -> np.ndarray:
         characters = list(sample.decode(errors="ignore"))
         random.Random(0).shuffle(characters)
         mixed.append("".join(characters).encode())
-    phrases = count_phrases(pa.array(mixed, pa.binary()), samples).diagonal()
+    phrases = count_phrases(pa.array(mixed, pa.binary()), parser(samples)).diagonal()
     return phrases / np.array([max(len(m), 1) for m in mixed])
 
 
@@ -142,12 +150,15 @@ def _predict(languages: list[str], samples: tuple[bytes, ...], most: np.ndarray
     bits = np.log2([max(len(s), 2) for s in samples])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Built by each task in under a second: workers live on, and would hold it in all later work.
+        steps = None
         for batch in pieces(batches):
             read = batch.column("text")
             batch = batch.set_column(batch.schema.get_field_index("text"), "text", read.fill_null("").cast(pa.binary()))
             lettered = batch.column("lettered").to_numpy(zero_copy_only=False)
             if languages:
-                phrases = count_phrases(batch.column("text"), samples)
+                steps = steps or parser(samples)
+                phrases = count_phrases(batch.column("text"), steps)
                 entropy = phrases * bits
                 best = entropy.argmin(1)
                 if most is not None:

@@ -20,6 +20,8 @@ from lakelark.llm.text import BLANKS, flat_bytes, span_hashes
 
 #: Words that a worker remembers at most; then it starts anew.
 KEPT_WORDS = 3_000_000
+#: Words that go to a tokenizer at once: what it returns for each takes far more than the ids.
+ENCODED_WORDS = 4096
 
 _BLANK = np.zeros(256, bool)
 _BLANK[list(BLANKS)] = True
@@ -120,9 +122,12 @@ def token_ids(tokenizer: str) -> WordCache:
     model.encode_special_tokens = True
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in model.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        return sizes, np.fromiter((i for x in ids for i in x), np.uint32, sizes.sum())
+        sizes, values = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+        for first in range(0, len(words), ENCODED_WORDS):
+            ids = [e.ids for e in model.encode_batch_fast(words[first:first + ENCODED_WORDS], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+            values.append(np.fromiter((i for x in ids for i in x), np.uint32, sizes[-1].sum()))
+        return np.concatenate(sizes), np.concatenate(values)
 
     return WordCache(encode)
 

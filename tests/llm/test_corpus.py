@@ -6,6 +6,7 @@ import collections
 import math
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,21 @@ def test_language_identification_on_held_out_texts(spark):
     assert out[99].lang_pred == out[98].lang_pred == "und" and all(0 <= r.score <= 1 for r in out.values())
 
 
+def test_language_tables_take_little_memory_and_are_given_back():
+    """A task needs little more than its parsing table, and leaves nothing of it to the worker."""
+    rng = random.Random(2)
+    samples = tuple(" ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(4000)).encode()
+                    for letters in ("abcdefghijklm", "nopqrstuvwxyz"))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "held_out": [False, False], "lettered": [True, True],
+                                        "text": ["bad cab", "sun worn"]})
+    tracemalloc.start()
+    found = [b.column("lang_pred").to_pylist() for b in language_id._predict(["a", "b"], samples, None, [])(iter([batch]))]
+    held, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    table = language_id.parser(samples)[1].nbytes
+    assert found == [["a", "b"]] and peak < 3 * table and held < table / 4
+
+
 def test_pipeline_drops_noise_and_unlearnt_languages(spark):
     # Invented languages of 60 words each; the third has no labelled text, and two texts are letter noise.
     rng = random.Random(5)
