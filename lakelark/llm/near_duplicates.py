@@ -10,10 +10,11 @@ Documents with equal sets form one class, and one representative stands for it.
 Representatives that agree in a whole band of registers are candidates.  Within
 a band's bucket each is first held against one leader; what is then linked
 already needs no further comparison, so a group of n copies takes about n
-comparisons rather than n squared.  For texts that then still lie apart, the
-owners of their rare shingles are listed.  Two texts either own a rare shingle
-together or share common ones only, and the number of those bounds the size of
-the sets a text could be alike enough to.  Only such pairs are compared one by one.  Every candidate's similarity is
+comparisons rather than n squared.  Texts that then still lie apart put their
+shingles in one order, the rarest first.  The place of the first shingle that two
+texts share bounds how many they can share in all, so edited copies of one text
+meet at the edits they have in common and not at the text that all of them hold.
+Only such pairs are compared one by one.  Every candidate's similarity is
 estimated from both sketches at once by likelihood, and what could reach the
 threshold is settled on the full shingle sets.
 """
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakelark.llm.storage import stored
@@ -47,10 +48,10 @@ RATE = 20.0
 #: deviations of the estimate below the threshold.
 ESTIMATE_DEVIATIONS = 5
 
-#: Texts that hold a shingle for it to count as rare; its owners are then listed.
-RARE = 3
-#: Width of a size class, as a difference of natural logarithms.
-SIZE_STEP = 0.05
+#: Holders from which those of a shingle look for each other by size class, and the width
+#: of a class as a difference of natural logarithms.
+MANY_HOLDERS = 100
+SIZE_STEP = 0.01
 
 #: Bits of the filter that spares texts without candidates the shuffle (8 MB).
 FILTER_BITS = 2**26
@@ -175,8 +176,8 @@ def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     per = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / 1000).alias("groups"))
     dealt = pairs.join(per, "a").select(
         "a", F.pmod(F.xxhash64("b"), "groups").alias("part"), "b")
-    leaders = dealt.select("a", "part").distinct().select(
-        "a", "part", F.lit(None).cast("long").alias("b"), F.col("a").alias("doc_id"))
+    leaders = per.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("part"),
+                         F.lit(None).cast("long").alias("b"), F.col("a").alias("doc_id"))
     return (leaders.unionByName(dealt.withColumn("doc_id", F.col("b")))
             .join(texts, "doc_id").select("a", "part", "b", "text")
             .repartition("a", "part").sortWithinPartitions("a", "part", F.col("b").asc_nulls_first())
@@ -187,84 +188,73 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in pieces(batches):
         shingles, counts = distinct_shingles(*shingle_hashes(*word_hashes(batch.column("text")),
                                                              SHINGLE_WORDS))
-        owners = np.repeat(batch.column("doc_id").to_numpy(), counts)
-        yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(owners)],
-                                         ["shingle", "doc_id"])
+        kept = ["doc_id", "n", "component_id"]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(shingles.view(np.int64)),
+             *(pa.array(np.repeat(batch.column(c).to_numpy(), counts)) for c in kept)], ["shingle", *kept])
 
 
-def shingle_owners(texts: DataFrame) -> DataFrame:
-    """Owners of each shingle that at most ``RARE`` of the rows of ``texts`` hold, and no more of it.
+def held_shingles(texts: DataFrame) -> DataFrame:
+    """One row per text and shingle; ``texts`` has doc_id, text, n (its shingles) and component_id."""
+    return texts.mapInArrow(_shingle_rows, "shingle long, doc_id long, n long, component_id long")
 
-    A count, the least, the greatest and the sum name up to three owners, so even a
-    shingle that most texts hold is summed up before the shuffle.
-    """
-    low, high = F.min("doc_id"), F.max("doc_id")
-    return (texts.mapInArrow(_shingle_rows, "shingle long, doc_id long").groupBy("shingle")
-            .agg(F.count(F.lit(1)).alias("n"), low.alias("low"), high.alias("high"),
-                 F.sum(F.col("doc_id").cast("decimal(38,0)")).alias("total"))
-            .where(F.col("n") <= RARE)
-            .select("n", "low", "high", (F.col("total") - F.col("low") - F.col("high")).cast("long").alias("mid"))
-            .select(F.array_distinct(F.when(F.col("n") < 3, F.array("low", "high"))
-                                     .otherwise(F.array("low", "mid", "high"))).alias("owners")))
-
-
-def partner_sizes(sizes: DataFrame, owners: DataFrame, percent: int) -> DataFrame:
-    """Add to ``sizes`` (doc_id, n) which sizes a set ``percent`` % alike can have.
-
-    Two sets of sizes n and m that share s shingles are alike enough only if
-    (100 + percent) * s >= percent * (n + m).  ``least`` is the smallest such m, and
-    ``most`` the greatest if all shingles with a second owner are shared;
-    ``most_common`` is the greatest if no shingle in ``owners`` is.  Texts that can
-    have no partner are left out.
-    """
-    held = (owners.select(F.explode("owners").alias("doc_id"), (F.size("owners") == 1).cast("int").alias("own"))
-            .groupBy("doc_id").agg(F.sum("own").alias("own"), F.count(F.lit(1)).alias("rare")))
 
-    def most(kind: str) -> Column:
-        shared = F.col("n") - F.coalesce(kind, F.lit(0))
-        return F.least(F.floor(shared * (100 + percent) / percent) - F.col("n"),
-                       F.floor(F.col("n") * 100 / percent))
+def rarest_shingles(rows: DataFrame, percent: int) -> DataFrame:
+    """The shingles by which a text can first meet one of another component that is alike enough.
 
-    return (sizes.join(held, "doc_id", "left")
-            .withColumns({"least": F.ceil(F.col("n") * percent / 100), "most": most("own"),
-                          "most_common": most("rare")})
-            .drop("own", "rare").where("least <= most"))
+    ``rows`` is from :func:`held_shingles`.  Each text's shingles are taken in one order for all: those that a
+    single component holds, then the others by their number of holders.  If two texts of
+    n and m shingles share none before a text's k-th, they share at most s = n - k + 1, and
+    are alike enough only if (100 + percent) * s >= percent * (n + m).  ``least`` and
+    ``most`` are the sizes m for which that can be; shingles that leave none are dropped.
+    """
+    held = rows.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("holders"),
+        (F.min("component_id") < F.max("component_id")).alias("shared"))
+    order = Window.partitionBy("doc_id").orderBy("shared", "holders", "shingle")
+    left = F.col("n") - F.row_number().over(order) + 1
+    return (rows.join(held, "shingle")
+            .withColumns({"least": F.ceil(F.col("n") * percent / 100),
+                          "most": F.least(F.floor(left * (100 + percent) / percent) - F.col("n"),
+                                          F.floor(F.col("n") * 100 / percent))})
+            .where("shared and least <= most").drop("shared"))
 
 
 def _size_class(size: str) -> Column:
     return F.floor(F.log(F.col(size)) / SIZE_STEP)
 
 
-def pairs_within_reach(entries: DataFrame, sizes: DataFrame, owners: DataFrame) -> DataFrame:
-    """Pairs (a, b) of one bucket in different components that could be alike enough.
+_WITHIN_REACH = ("l.component_id <> r.component_id"
+                 " and r.n between l.least and l.most and l.n between r.least and r.most")
+_PAIR = ["least(l.doc_id, r.doc_id) a", "greatest(l.doc_id, r.doc_id) b"]
+
+
+def central_pairs(rarest: DataFrame) -> DataFrame:
+    """Pairs (a, b) within reach of which one is the shingle's most central holder.
+
+    That is the one with the fewest rarer shingles for its size.  Where a text's edited copies
+    are there but not the text itself, it comes closest to it.
+    """
+    holder = F.struct((F.col("most") / F.col("n")).alias("reach"), "doc_id", "component_id", "n", "least", "most")
+    return (rarest.groupBy("shingle").agg(F.max(holder).alias("l")).join(rarest.alias("r"), "shingle")
+            .where(_WITHIN_REACH).selectExpr(*_PAIR))
+
+
+def pairs_within_reach(rarest: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components that could be alike enough.
 
-    ``entries`` has bucket and doc_id; ``sizes`` is from :func:`partner_sizes` and has
-    component_id too.  Pairs that share a rare shingle come from its owners.  All others
-    share common shingles only: there the text with the narrower reach looks for the
-    other in the size classes that it can reach.
+    ``rarest`` is from :func:`rarest_shingles`.  Of two components that hold a shingle one is
+    not the largest there, so only texts outside the largest look for others.  Where there are
+    many, they look in the size classes within their reach.
     """
-    owned = owners.where(F.size("owners") > 1)
-    sharing = (owned.select(F.col("owners")[0].alias("a"), F.explode(F.slice("owners", 2, RARE)).alias("b"))
-               .unionByName(owned.where(F.size("owners") > 2)
-                            .select(F.col("owners")[1].alias("a"), F.col("owners")[2].alias("b"))).distinct())
-    fitting = (sharing.join(sizes.alias("l"), F.col("a") == F.col("l.doc_id"))
-               .join(sizes.alias("r"), F.col("b") == F.col("r.doc_id"))
-               .where("l.component_id <> r.component_id"
-                      " and r.n between l.least and l.most and l.n between r.least and r.most")
-               .select("a", "b"))
-    sharing = (fitting.join(entries.select(F.col("doc_id").alias("a"), "bucket"), "a")
-               .join(entries.select(F.col("doc_id").alias("b"), "bucket"), ["b", "bucket"]).select("a", "b"))
-
-    placed = entries.join(sizes.where("least <= most_common"), "doc_id")
-    seeking = placed.withColumn(
-        "class", F.explode(F.sequence(_size_class("least"), _size_class("most_common"))))
-    found = placed.withColumn("class", _size_class("n"))
-    common = (seeking.alias("l").join(found.alias("r"), ["bucket", "class"])
-              .where("l.component_id <> r.component_id"
-                     " and (l.most_common, l.doc_id) < (r.most_common, r.doc_id)"
-                     " and r.n between l.least and l.most_common and l.n between r.least and r.most_common")
-              .select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")))
-    return sharing.unionByName(common)
+    largest = rarest.groupBy("shingle").agg(F.mode("component_id", True).alias("largest"))
+    many = F.col("holders") > MANY_HOLDERS
+    any_size = F.lit(-1).cast("long")
+    seeking = rarest.join(largest, "shingle").where("component_id <> largest").withColumn("class", F.explode(
+        F.when(many, F.sequence(_size_class("least"), _size_class("most"))).otherwise(F.array(any_size))))
+    found = rarest.withColumn("class", F.when(many, _size_class("n")).otherwise(any_size))
+    return (seeking.alias("l").join(found.alias("r"), ["shingle", "class"])
+            .where(_WITHIN_REACH).where("r.component_id = l.largest or l.doc_id < r.doc_id").selectExpr(*_PAIR))
 
 
 def _components(reps: DataFrame, links: DataFrame) -> DataFrame:
@@ -335,12 +325,16 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, band: in
     split = (labelled.groupBy("bucket").agg(F.min("component_id").alias("x"),
                                             F.max("component_id").alias("y"))
              .where("x < y").select("bucket"))
-    apart = stored(labelled.join(split, "bucket"), f"{work}/apart")
-    members = apart.select("doc_id", "component_id").distinct()
-    owners = stored(shingle_owners(texts.join(members, "doc_id").select("doc_id", "text")), f"{work}/owners")
-    sizes = members.join(reps.select("doc_id", F.col("n_shingles").alias("n")), "doc_id")
-    sizes = stored(partner_sizes(sizes, owners, percent), f"{work}/partner-sizes")
-    more = links_among(pairs_within_reach(apart.select("bucket", "doc_id"), sizes, owners), "rest")
+    apart = stored(labelled.join(split, "bucket").select("doc_id", "component_id").distinct(), f"{work}/apart")
+    apart = apart.join(reps.select("doc_id", F.col("n_shingles").alias("n")), "doc_id")
+    shingles = stored(held_shingles(texts.join(apart, "doc_id")), f"{work}/shingles")
+    rarest = stored(rarest_shingles(shingles, percent), f"{work}/rarest-shingles")
+    central = links_among(central_pairs(rarest), "central")
+    if not central.isEmpty():
+        links = links.unionByName(central)
+        components = stored(_components(reps, links), f"{work}/central-components")
+        rarest = rarest.drop("component_id").join(components, "doc_id")
+    more = links_among(pairs_within_reach(rarest), "rest")
     if not more.isEmpty():
         components = stored(_components(reps, links.unionByName(more)), f"{work}/components")
 

@@ -127,6 +127,26 @@ def test_edited_copies_of_one_text_match_brute_force(spark):
     assert found == dict(enumerate(smallest)) and len(set(smallest)) > 1
 
 
+def test_comparisons_follow_the_number_of_edited_copies(spark, monkeypatch):
+    """Copies of one text with one to six words changed, made up for the test, are not all held against each other."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(800):
+        words = [f"w{k}" for k in range(150)]
+        for k in rng.sample(range(150), rng.randint(1, 6)):
+            words[k] = f"x{rng.randrange(20)}"
+        rows.append((i, " ".join(words)))
+    compared, verified = [], near_duplicates.verified
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "verified", counted)
+    near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 80, 5)
+    assert sum(compared[1:]) < 4 * len(rows)
+
+
 def test_pipeline_drops_copies_from_80_percent(spark):
     """Copies with two changed words are 84.6, 80.0 and 79.2 % alike, by the text's length."""
     rows = []
