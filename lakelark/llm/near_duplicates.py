@@ -333,7 +333,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT, band: in
     if not central.isEmpty():
         links = links.unionByName(central)
         components = stored(_components(reps, links), f"{work}/central-components")
-        rarest = rarest.drop("component_id").join(components, "doc_id")
+        rarest = stored(rarest.drop("component_id").join(components, "doc_id"), f"{work}/joined-shingles")
     more = links_among(pairs_within_reach(rarest), "rest")
     if not more.isEmpty():
         components = stored(_components(reps, links.unionByName(more)), f"{work}/components")
